@@ -189,3 +189,152 @@ def landing_backdated_sales(accepted: DataFrame) -> DataFrame:
         F.sum(line_value()).cast("double").alias("revenue"),
         F.min("timestamp").alias("earliest"),
     )
+
+
+# --- reference SQL (DuckDB, over a view named landing_lines) ----------------------------
+
+def _sql_blank(c: str) -> str:
+    return f"nullif({c}, '')"
+
+
+def _sql_wallclock(c: str, pattern: str = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$") -> str:
+    t = f"trim({c})"
+    return (f"CASE WHEN regexp_matches({t}, '{pattern}') THEN TRY_CAST(regexp_extract({t}, '{pattern}', 1)"
+            f" || ' ' || regexp_extract({t}, '{pattern}', 2) || regexp_extract({t}, '{pattern}', 3)"
+            f" AS TIMESTAMP) END")
+
+
+def _sql_lenient_int(c: str, typ: str) -> str:
+    p = r"^([+-]?\d+)(\.\d*)?$"
+    return f"CASE WHEN regexp_matches(trim({c}), '{p}') THEN TRY_CAST(regexp_extract(trim({c}), '{p}', 1) AS {typ}) END"
+
+
+def _sql_lenient_double(c: str) -> str:
+    p = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+    return f"CASE WHEN regexp_matches(trim({c}), '{p}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+def _sql_cast_columns(src: str) -> str:
+    return f"""
+SELECT {_sql_lenient_int(_sql_blank('order_id'), 'BIGINT')} AS order_id,
+       {_sql_lenient_int(_sql_blank('user_id'), 'BIGINT')} AS user_id,
+       {_sql_lenient_int(_sql_blank('product_id'), 'BIGINT')} AS product_id,
+       {_sql_lenient_int(_sql_blank('quantity'), 'INTEGER')} AS quantity,
+       {_sql_lenient_double(_sql_blank('price'))} AS price,
+       {_sql_wallclock(_sql_blank('"timestamp"'))} AS "timestamp",
+       {_sql_blank('category')} AS category
+FROM {src}"""
+
+
+PARSE_LANDING_TIMESTAMPS_SQL = f"""
+SELECT source_file, ingested_at, line_no, "timestamp" AS ts_text,
+       {_sql_wallclock(_sql_blank('"timestamp"'))} AS parsed
+FROM landing_lines
+"""
+
+CAST_LANDING_ROWS_SQL = _sql_cast_columns("landing_lines")
+
+CLEAN_LANDING_ROWS_SQL = _sql_cast_columns(f"""(
+  SELECT * FROM landing_lines
+  WHERE nullif(order_id, '') IS NOT NULL AND nullif(user_id, '') IS NOT NULL
+    AND nullif(product_id, '') IS NOT NULL AND nullif(quantity, '') IS NOT NULL
+    AND nullif(price, '') IS NOT NULL AND nullif(category, '') IS NOT NULL
+    AND ({_sql_wallclock(_sql_blank('"timestamp"'))}) IS NOT NULL)""")
+
+
+def _sql_missing(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}) IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan', '-'))"
+
+
+def _sql_typed_int(c: str, typ: str) -> str:
+    return (f"CASE WHEN NOT {_sql_missing(c)} AND regexp_matches(trim({c}), '^[+-]?\\d+$')"
+            f" THEN TRY_CAST(trim({c}) AS {typ}) END")
+
+
+TYPED_LANDING_LOAD_SQL = f"""
+SELECT source_file, line_no, ingested_at,
+       {_sql_typed_int('order_id', 'BIGINT')} AS order_id,
+       {_sql_typed_int('user_id', 'BIGINT')} AS user_id,
+       {_sql_typed_int('product_id', 'BIGINT')} AS product_id,
+       {_sql_typed_int('quantity', 'INTEGER')} AS quantity,
+       CASE WHEN NOT {_sql_missing('price')} THEN {_sql_lenient_double('price')} END AS price,
+       CASE WHEN NOT {_sql_missing('"timestamp"')} THEN {_sql_wallclock('"timestamp"')} END AS "timestamp",
+       category
+FROM landing_lines
+"""
+
+
+def _sql_infer(c: str, pos: int) -> str:
+    v = c
+    present = f"({v} IS NOT NULL AND {v} <> '')"
+    int_text = f"regexp_matches({v}, '{INFER_INT_PATTERN}')"
+    fits = {
+        "int": f"({int_text} AND TRY_CAST({v} AS INTEGER) IS NOT NULL)",
+        "bigint": f"({int_text} AND TRY_CAST({v} AS BIGINT) IS NOT NULL)",
+        "double": f"regexp_matches({v}, '{INFER_DOUBLE_PATTERN}')",
+        "timestamp": f"(regexp_matches({v}, '{INFER_TIMESTAMP_PATTERN}')"
+                     f" AND TRY_CAST(replace({v}, 'T', ' ') AS TIMESTAMP) IS NOT NULL)",
+    }
+    bad = {t: f"count(*) FILTER (WHERE {present} AND NOT coalesce({f}, false))" for t, f in fits.items()}
+    n = f"count(*) FILTER (WHERE {present})"
+    name = c.strip('"')
+    return (f"SELECT {pos} AS pos, '{name}' AS column_name, CASE WHEN {n} = 0 THEN 'string' "
+            + " ".join(f"WHEN {b} = 0 THEN '{t}'" for t, b in bad.items())
+            + f" ELSE 'string' END AS inferred_type, {n} AS non_null FROM landing_lines")
+
+
+INFER_LANDING_SCHEMA_SQL = (
+    "SELECT column_name, inferred_type, non_null FROM ("
+    + " UNION ALL ".join(_sql_infer(c if c != "timestamp" else '"timestamp"', i)
+                         for i, c in enumerate(LANDING_DATA_COLUMNS))
+    + ") ORDER BY pos"
+)
+
+_INGEST_VALID_SQL = f"""
+SELECT *,
+  CASE WHEN NOT coalesce(regexp_matches(order_id, '{SPACED_DIGITS_PATTERN}')
+                         AND TRY_CAST(trim(order_id) AS BIGINT) IS NOT NULL, false) THEN 'order_id'
+       WHEN NOT coalesce(regexp_matches(user_id, '{SPACED_DIGITS_PATTERN}')
+                         AND TRY_CAST(trim(user_id) AS BIGINT) IS NOT NULL, false) THEN 'user_id'
+       WHEN NOT coalesce(regexp_matches(product_id, '{SPACED_DIGITS_PATTERN}')
+                         AND TRY_CAST(trim(product_id) AS BIGINT) IS NOT NULL, false) THEN 'product_id'
+       WHEN NOT coalesce(regexp_matches(quantity, '{SPACED_SIGNED_DIGITS_PATTERN}')
+                         AND TRY_CAST(trim(quantity) AS INTEGER) IS NOT NULL, false) THEN 'quantity'
+       WHEN NOT coalesce(regexp_matches(price, '{PLAIN_DECIMAL_PATTERN}')
+                         AND TRY_CAST(price AS DOUBLE) IS NOT NULL, false) THEN 'price'
+       WHEN NOT coalesce(regexp_matches("timestamp", '{INGEST_TIMESTAMP_SHAPE}')
+                         AND ({_sql_wallclock('"timestamp"')}) IS NOT NULL, false) THEN 'timestamp'
+       WHEN NOT coalesce(trim(category) <> '', false) THEN 'category'
+  END AS reject_reason
+FROM landing_lines
+"""
+
+LANDING_QUALITY_GATE_SQL = f"""
+WITH v AS ({_INGEST_VALID_SQL})
+SELECT source_file, ingested_at, count(*) AS total_rows,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS bad_rows,
+       CAST(count(*) FILTER (WHERE reject_reason IS NOT NULL) AS DOUBLE) / count(*) AS bad_fraction,
+       CAST(count(*) FILTER (WHERE reject_reason IS NOT NULL) AS DOUBLE) / count(*) <= 0.05 AS passed
+FROM v GROUP BY 1, 2
+"""
+
+ACCEPTED_LANDING_LINES_SQL = f"""
+WITH v AS ({_INGEST_VALID_SQL}),
+firsts AS (SELECT source_file, min(ingested_at) AS ingested_at FROM landing_lines GROUP BY 1)
+SELECT v.source_file, v.line_no, CAST(trim(v.order_id) AS BIGINT) AS order_id,
+       CAST(trim(v.user_id) AS BIGINT) AS user_id, CAST(trim(v.product_id) AS BIGINT) AS product_id,
+       CAST(trim(v.quantity) AS INTEGER) AS quantity, CAST(v.price AS DOUBLE) AS price,
+       {_sql_wallclock('v."timestamp"')} AS "timestamp", v.category
+FROM v JOIN firsts f ON f.source_file = v.source_file AND f.ingested_at = v.ingested_at
+WHERE v.reject_reason IS NULL
+"""
+
+LANDING_BACKDATED_SALES_SQL = f"""
+WITH a AS ({ACCEPTED_LANDING_LINES_SQL})
+SELECT source_file, CAST(date_trunc('month', "timestamp") AS DATE) AS sale_month, count(*) AS lines,
+       CAST(sum(CAST(price AS DECIMAL(18,4)) * quantity) AS DOUBLE) AS revenue, min("timestamp") AS earliest
+FROM a
+WHERE CAST("timestamp" AS DATE)
+      < TRY_CAST(replace(regexp_extract(source_file, '(\\d{{4}}/\\d{{2}}/\\d{{2}})', 1), '/', '-') AS DATE)
+GROUP BY 1, 2
+"""
