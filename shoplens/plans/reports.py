@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import approx, catalog, cleaning, copurchase, customers, sales, timeseries, visits
+from shoplens.operators import (
+    approx, catalog, cleaning, copurchase, customers, forecast, sales, timeseries, visits,
+)
 from shoplens.operators import landing as landing_ops
 from shoplens.sources import tables
 
@@ -239,3 +241,17 @@ def landing_backdated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = landing_ops.earliest_deliveries(tables.landing_lines(spark, tables_dir))
     accepted = landing_ops.accepted_lines(landing_ops.validate_landing_lines(first))
     return landing_ops.landing_backdated_sales(accepted)
+
+
+# --- forecasting ------------------------------------------------------------------------
+
+def forecast_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_curve(dense_monthly_series(spark, tables_dir))
+
+
+def next_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.next_month_forecast(forecast_curve(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(dense_monthly_series(spark, tables_dir))
