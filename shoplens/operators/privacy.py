@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 CONTACT_COLUMNS = ["email", "full_name", "phone"]
 
+# Salted digests of the account table with salt 'shop-salt-1' (DuckDB, over shop_users).
+PSEUDONYMIZE_USERS_SQL = """
+SELECT sha256('shop-salt-1:' || CAST(user_id AS VARCHAR)) AS user_key,
+       sha256('shop-salt-1:' || email) AS email_key, sha256('shop-salt-1:' || full_name) AS name_key,
+       sha256('shop-salt-1:' || phone) AS phone_key, city, birth_year, signup_ts, marketing_opt_in
+FROM shop_users
+"""
+
 
 def salted_digest(value: Column, salt: str) -> Column:
     """Lower-case hex SHA-256 of ``salt + ':' + value``; NULL stays NULL."""

@@ -255,3 +255,36 @@ def next_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_backtest(dense_monthly_series(spark, tables_dir))
+
+
+# --- privacy ----------------------------------------------------------------------------
+
+SALT = "shop-salt-1"
+
+
+def pseudonymize_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import privacy
+    from shoplens.plans.workspace import run_dir
+
+    out = run_dir(spark, "pseudonymize_users")
+    # The purchase lines are shared with the same digest, so both tables still join.
+    privacy.pseudonymize_lines(tables.order_lines(spark, tables_dir), SALT).write.parquet(f"{out}/order_lines")
+    return privacy.pseudonymize_users(tables.shop_users(spark, tables_dir), SALT)
+
+
+def encrypt_user_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import privacy
+
+    return privacy.encrypt_user_contacts(tables.shop_users(spark, tables_dir), contact_key(spark))
+
+
+def contact_key(spark: SparkSession) -> bytes:
+    """The 32-byte key from ``spark.shoplens.contactKey`` (hex); a random one when unset."""
+    import os
+
+    configured = spark.conf.get("spark.shoplens.contactKey", None)
+    if configured:
+        return bytes.fromhex(configured)
+    key = os.urandom(32)
+    spark.conf.set("spark.shoplens.contactKey", key.hex())
+    return key
