@@ -288,3 +288,19 @@ def contact_key(spark: SparkSession) -> bytes:
     key = os.urandom(32)
     spark.conf.set("spark.shoplens.contactKey", key.hex())
     return key
+
+
+# --- frequent product sets --------------------------------------------------------------
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import itemsets
+
+    baskets = itemsets.order_baskets(tables.order_lines(spark, tables_dir))
+    return itemsets.frequent_itemsets(baskets, itemsets.MIN_SUPPORT)
+
+
+def order_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import itemsets
+
+    baskets = itemsets.order_baskets(tables.order_lines(spark, tables_dir))
+    return itemsets.order_association_rules(baskets, itemsets.MIN_SUPPORT, itemsets.MIN_CONFIDENCE)
