@@ -104,15 +104,14 @@ def user_product_counts(lines: DataFrame) -> DataFrame:
 def user_product_pairs(lines: DataFrame) -> DataFrame:
     """Pair counts per user with ``product_a <= product_b``, as the list-position counter gives.
 
-    Users are matched with a NULL-safe join, so lines without a user form one
-    group of their own, as a grouping of the lines would.
+    ``lines`` are complete purchase lines, so every line has a user.
     """
     counts = user_product_counts(lines)
     a = counts.select(F.col("user_id"), F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     b = counts.select(F.col("user_id").alias("user_b"), F.col("product_id").alias("product_b"),
                       F.col("n").alias("n_b"))
     joined = a.join(
-        b, a["user_id"].eqNullSafe(b["user_b"]) & (a["product_a"] <= b["product_b"]), "inner"
+        b, (a["user_id"] == b["user_b"]) & (a["product_a"] <= b["product_b"]), "inner"
     )
     pair_count = F.when(
         F.col("product_a") == F.col("product_b"), F.col("n_a") * (F.col("n_a") - 1) / 2
