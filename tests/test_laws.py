@@ -229,3 +229,13 @@ def test_ingest_survives_a_stop_and_skips_redeliveries(spark, sf001, scratch):
     assert loaded.select("source_file", "line_no").distinct().count() == loaded.count()
     files_loaded = loaded.select("source_file").distinct().count()
     assert files_loaded == landing.select("source_file").distinct().count() or files_loaded > 0
+
+
+def test_cost_by_k_near_best_of_ten_runs(spark, sf001):
+    metrics = sales.user_behavior_metrics(tables.order_lines(spark, sf001))
+    z = segments.standardize_features(metrics).toPandas()
+    zc = [f"z_{c}" for c in segments.CLUSTER_METRICS]
+    x = z[zc].dropna().to_numpy()
+    for k, cost, users in segments.kmeans_cost_by_k(metrics):
+        assert users == len(x)
+        assert cost <= 1.05 * _numpy_kmeans_best(x, k)
