@@ -191,7 +191,7 @@ def landing_backdated_sales(accepted: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, over a view named landing_lines) ----------------------------
+# --- expected-result SQL (DuckDB, over a view named landing_lines) ----------------------------
 
 def _sql_blank(c: str) -> str:
     return f"nullif({c}, '')"

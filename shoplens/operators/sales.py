@@ -21,7 +21,7 @@ from shoplens.functions.money import (
 )
 from shoplens.operators.cleaning import COMPLETE_LINES_SQL, drop_rows_missing_ids
 
-# --- reference SQL (DuckDB, over a view named order_lines) -----------------------------
+# --- expected-result SQL (DuckDB, over a view named order_lines) -----------------------------
 
 MONTHLY_CATEGORY_REVENUE_SQL = f"""
 WITH lines AS ({COMPLETE_LINES_SQL})

@@ -23,7 +23,7 @@ from shoplens.plans.workspace import run_dir
 from shoplens.sources import tables
 from shoplens.streaming.batch_store import BatchStore, run_to_end
 
-# Reference SQL (DuckDB, over site_visits) for the final results of the streams.
+# Expected-result SQL (DuckDB, over site_visits) for the final results of the streams.
 STREAM_VISIT_DEDUP_SQL = """
 WITH v AS (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM site_visits

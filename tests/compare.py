@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB runs of the reference SQL."""
+"""Comparing Spark results with DuckDB runs of the expected-result SQL."""
 
 from __future__ import annotations
 

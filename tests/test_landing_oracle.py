@@ -1,4 +1,4 @@
-"""Raw-drop parsing and validation equal their reference SQL run by DuckDB."""
+"""Raw-drop parsing and validation equal their expected-result SQL run by DuckDB."""
 
 import pytest
 

@@ -239,3 +239,18 @@ def test_cost_by_k_near_best_of_ten_runs(spark, sf001):
     for k, cost, users in segments.kmeans_cost_by_k(metrics):
         assert users == len(x)
         assert cost <= 1.05 * _numpy_kmeans_best(x, k)
+
+
+def test_three_feature_clusters_satisfy_kmeans_laws(spark, sf001):
+    metrics = sales.user_behavior_metrics(tables.order_lines(spark, sf001))
+    seg = segments.kmeans_segments(metrics, segments.THREE_METRICS).toPandas()
+    z = segments.standardize_features(metrics).toPandas().set_index("user_id")
+    zc = [f"z_{c}" for c in segments.THREE_METRICS]
+    clustered = seg[seg.cluster.notna()].set_index("user_id")
+    x = z.loc[clustered.index, zc].to_numpy()
+    labels = clustered.cluster.astype(int).to_numpy()
+    assert sorted(set(labels)) == [0, 1, 2, 3]
+    means = np.array([x[labels == i].mean(0) for i in range(4)])
+    assert (np.argmin(((x[:, None, :] - means[None]) ** 2).sum(-1), 1) == labels).all()
+    cost = sum(((x[labels == i] - means[i]) ** 2).sum() for i in range(4))
+    assert cost <= 1.02 * _numpy_kmeans_best(x, 4)

@@ -1,4 +1,4 @@
-"""Final results of the streaming jobs equal their reference SQL run by DuckDB."""
+"""Final results of the streaming jobs equal their expected-result SQL run by DuckDB."""
 
 import pytest
 
