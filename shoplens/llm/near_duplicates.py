@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ HASHES_EACH = 2
 STAR_ROUNDS = 2
 LIKENESS = 75
 TEXTS_AT_ONCE = 256
+KEY_BLOCK = 2048
 
 SEEDS = scrambled(np.arange(1, 2 * HALF_KEYS * HASHES_EACH + 1, dtype=np.uint64) * MIX)
 
@@ -102,22 +104,62 @@ def _star_pairs(labelled: DataFrame, turn: int) -> DataFrame:
     ).distinct()
 
 
-def _remaining_pairs(labelled: DataFrame) -> DataFrame:
-    """All pairs that meet in a table and are in different groups, each once.
+def spanning_links(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """Links between classes that share a key and are in different groups, as many as it takes to join the groups.
 
-    At most one side of such a pair is in the largest group of the table, so the
-    others are joined with all: a large group is never paired with itself.
+    Shared shingles are counted through the sorted shingles of a key's members.
     """
-    rows = labelled.select("id", "part", "a", "b", F.explode("a").alias("key"))
+    joined: dict[int, int] = {}
+
+    def group(part: int) -> int:
+        while part in joined:
+            part = joined[part]
+        return part
+
+    found = []
+    of_key = dict(list(members.groupby("key")))
+    for key, own in strays.groupby("key"):
+        if key not in of_key:
+            continue
+        ids, parts, sets = (of_key[key][c].to_numpy() for c in ("id", "part", "shingles"))
+        sizes = np.array([len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        shingles, rows = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        for one, part, mine in zip(own["id"], own["part"], own["shingles"]):
+            first, last = np.searchsorted(shingles, mine), np.searchsorted(shingles, mine, "right")
+            counts = last - first
+            ends = np.cumsum(counts)
+            shared = np.bincount(rows[np.repeat(last - ends, counts) + np.arange(ends[-1])], minlength=len(sets))
+            for k in np.flatnonzero(100 * shared >= LIKENESS * (len(mine) + sizes - shared)).tolist():
+                a, b = group(part), group(parts[k])
+                if a != b:
+                    joined[a] = b
+                    found.append((min(one, ids[k]), max(one, ids[k])))
+    return pd.DataFrame(found, columns=["x", "y"])
+
+
+def _remaining_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the classes that share a half key and are still in different groups.
+
+    At most one side of such a link is in the largest group of its key, so only
+    the other classes, the strays, look for links. Keys are worked off in batches,
+    and a key with many classes in blocks; no pairs are listed, only links.
+    """
+    rows = labelled.select("id", "part", F.explode("a").alias("key"))
     largest = rows.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts")
-    ).where("parts > 1").select("key", F.col("top.part").alias("main"))
-    mixed = rows.join(largest, "key")
-    x, y = mixed.where("part != main").alias("x"), mixed.alias("y")
-    return x.join(y, F.col("x.key") == F.col("y.key")).where(
-        "x.part != y.part and (x.id < y.id or y.part = y.main)"
-        " and array_min(array_intersect(x.a, y.a)) = x.key and arrays_overlap(x.b, y.b)"
-    ).select(F.least("x.id", "y.id").alias("x"), F.greatest("x.id", "y.id").alias("y"))
+        F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"), F.sum("n").alias("n")
+    ).where("parts > 1").select("key", "n", F.col("top.part").alias("main"))
+    mixed = saved(rows.join(largest, "key"), "near-duplicates")
+    blocks = F.ceil(F.col("n") / KEY_BLOCK).cast("int")
+    batches = mixed.count() // KEY_BLOCK + 1
+    mixed = mixed.join(sets, "id").withColumn("batch", F.when(F.col("n") > KEY_BLOCK, F.col("key")).otherwise(F.pmod("key", F.lit(batches))))
+    own, every = F.pmod(F.xxhash64("id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    strays = mixed.where("part != main").withColumn("of_strays", own).withColumn("of_members", every)
+    members = mixed.withColumn("of_members", own).withColumn("of_strays", every)
+    members = members.toDF(*members.columns)
+    keys = ["batch", "of_strays", "of_members"]
+    return strays.groupBy(keys).cogroup(members.groupBy(keys)).applyInPandas(spanning_links, "x bigint, y bigint")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -154,8 +196,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = groups = None
     for turn in range(STAR_ROUNDS + 1):
         labelled = _labelled(meeting, groups)
-        pairs = _star_pairs(labelled, turn) if turn < STAR_ROUNDS else _remaining_pairs(labelled)
-        found = saved(_linked(pairs, sets), "near-duplicates")
+        last = turn == STAR_ROUNDS
+        found = saved(_remaining_links(labelled, sets) if last else _linked(_star_pairs(labelled, turn), sets), "near-duplicates")
         links = found if links is None else links.union(found)
         groups = components(links)
 
