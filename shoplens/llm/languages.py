@@ -108,13 +108,15 @@ def identify(docs: DataFrame, key: str, evidence: dict[str, Column], labelled: D
     that fit none of the languages are ``und``. Texts without letters, NULL ones
     too, go by the other evidence; a NULL there says nothing. Every row stays.
 
-    labelled: ``text`` and ``lang`` to learn the letters of each language from;
-    TRAINING_ROWS of them are used, chosen by a hash, with their first
+    labelled: ``doc_id``, ``text`` and ``lang`` to learn the letters of each language from;
+    up to TRAINING_ROWS of them are used, chosen by a hash of their id, with their first
     TRAINING_CHARS characters. Without labelled rows every text is ``und``.
     """
     spark = docs.sparkSession
-    sample = labelled.select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text")).where(
-        "lang is not null and length(text) > 0").orderBy(F.xxhash64("text")).limit(TRAINING_ROWS)
+    known = labelled.where("lang is not null and text is not null and text != ''")
+    one_in = max(known.count() // TRAINING_ROWS, 1)
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select(
+        "lang", F.substring("text", 1, TRAINING_CHARS).alias("text")).limit(TRAINING_ROWS)
     rows = [(r.lang, r.text) for r in sample.collect()]
     languages, weights = letter_model(pd.DataFrame(rows, columns=["lang", "text"]))
     base = docs.select(F.col(key), F.col("text").cast("string"), *[evidence[k].cast("string").alias(k) for k in ("declared", "suffix", "host")])
