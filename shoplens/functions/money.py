@@ -2,8 +2,8 @@
 
 Prices are stored as doubles. Summing doubles gives results that depend on the
 order of addition, which differs between runs and partitionings. Money is
-therefore summed as ``decimal(18,4)`` (exact for prices with up to four
-decimals) and only the final total is turned back into a double.
+therefore summed as ``decimal(28,4)`` (exact for prices with up to four
+decimals; a price beyond its range is an error, not a gap in a sum) and only the final total is turned back into a double.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_TYPE = "decimal(18,4)"
+MONEY_TYPE = "decimal(28,4)"
 MONEY_SUM_TYPE = "decimal(38,4)"
 
 
 def exact_price(price: Column | str = "price") -> Column:
-    """The price as a decimal; NULL and NaN become NULL."""
+    """The price as a decimal; NULL, NaN and infinite prices become NULL, any other beyond the range fails."""
     col = F.col(price) if isinstance(price, str) else price
-    return col.try_cast(MONEY_TYPE)
+    finite = ~F.isnan(col) & (F.abs(col) < float("inf"))
+    return F.when(finite, F.when(F.abs(col) < 1e24, col.try_cast(MONEY_TYPE)).otherwise(
+        F.raise_error(F.concat(F.lit("price out of range: "), col.cast("string"))).cast(MONEY_TYPE)))
 
 
 def line_value(price: Column | str = "price", quantity: Column | str = "quantity") -> Column:

@@ -54,8 +54,9 @@ def stratified_line_sample(order_lines: DataFrame, fraction: float = 0.01, seed:
 
     With one fraction for every stratum, an independent coin per row is
     exactly a per-stratum Bernoulli sample: each stratum, NULL included, keeps
-    about ``fraction`` of its rows. The coin is Spark's seeded per-partition
-    generator, so the same input files and seed give the same sample.
+    about ``fraction`` of its rows. The coin is a hash of the seed and the row's
+    place in its file, so the same files and seed give the same sample however
+    they are split into tasks. ``order_lines`` is read from files.
     """
-    fractions = F.lit(fraction)
-    return order_lines.where(F.rand(seed) < fractions).select(*order_lines.columns)
+    coin = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(10**9))
+    return order_lines.where(coin < int(fraction * 10**9)).select(*order_lines.columns)

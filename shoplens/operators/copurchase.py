@@ -114,7 +114,7 @@ def user_product_pairs(lines: DataFrame) -> DataFrame:
         b, (a["user_id"] == b["user_b"]) & (a["product_a"] <= b["product_b"]), "inner"
     )
     pair_count = F.when(
-        F.col("product_a") == F.col("product_b"), F.col("n_a") * (F.col("n_a") - 1) / 2
+        F.col("product_a") == F.col("product_b"), F.expr("n_a * (n_a - 1) div 2")
     ).otherwise(F.col("n_a") * F.col("n_b")).cast("bigint")
     return (
         joined.where((F.col("product_a") < F.col("product_b")) | (F.col("n_a") > 1))

@@ -16,20 +16,19 @@ per-category forests in a loop with one seed do.
 
 Two ways to fill the weight table are offered:
 
-* ``method="expected"`` (default) averages over *all* bootstrap samples: month
-  j is the nearest drawn month to x with probability
-  ``((n - b)/n)^n - ((n - b - 1)/n)^n``, where b counts the months that beat j
-  (closer to x, or as close and earlier). This is the forest's value in the
-  limit of many trees, free of Monte-Carlo noise. A finite forest's error is
-  heavy-tailed on sparse series: one tree drawing a rare spike moves the mean
-  by a hundredth of the spike.
-* ``method="trees"`` grows ``n_trees`` seeded bootstrap trees. Tree t's i-th
-  sample is month ``int(md5('<seed>:<t>:<i>')[:8], 16) mod n``.
+* ``method="trees"`` (default) grows ``n_trees`` seeded bootstrap trees. A
+  Mersenne Twister with the forest's seed gives the trees' seeds, and one with a
+  tree's seed gives its months, so the forest can be reproduced tree by tree.
+* ``method="expected"`` averages over *all* bootstrap samples: month j is the
+  nearest drawn month to x with probability ``((n - b)/n)^n - ((n - b - 1)/n)^n``,
+  where b counts the months that beat j (closer to x, or as close and earlier).
+  This is the forest's value in the limit of many trees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import currency_label
@@ -39,13 +38,17 @@ SEED = 42
 BACKTEST_ORIGINS = 6
 
 
+def tree_months(n: int, n_trees: int = N_TREES, seed: int = SEED) -> list[list[int]]:
+    """The distinct months that each tree of a forest over ``n`` months has drawn."""
+    seeds = np.random.RandomState(seed).randint(np.iinfo(np.int32).max, size=n_trees)
+    return [sorted(set(np.random.RandomState(s).randint(0, n, n).tolist())) for s in seeds]
+
+
 def bootstrap_draws(fit_sizes: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
-    """``(n_fit, tree, j)``: the months drawn, with replacement, for each tree of each fit size."""
-    trees = fit_sizes.select("n_fit", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    slots = trees.select("n_fit", "tree", F.explode(F.sequence(F.lit(0), F.col("n_fit") - 1)).alias("slot"))
-    key = F.concat_ws(":", F.lit(str(seed)), F.col("tree").cast("string"), F.col("slot").cast("string"))
-    draw = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint") % F.col("n_fit")
-    return slots.select("n_fit", "tree", draw.cast("int").alias("j"))
+    """``(n_fit, tree, drawn)`` for each fit size; there are no more sizes than months."""
+    sizes = [r.n_fit for r in fit_sizes.where("n_fit > 0").collect()]
+    rows = [(n, tree, drawn) for n in sizes for tree, drawn in enumerate(tree_months(n, n_trees, seed))]
+    return fit_sizes.sparkSession.createDataFrame(rows, "n_fit int, tree int, drawn array<int>")
 
 
 def _nearest(drawn: Column, x: Column) -> Column:
@@ -56,10 +59,8 @@ def _nearest(drawn: Column, x: Column) -> Column:
 
 def forest_weights(targets: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
     """``(n_fit, x, j, trees)`` for the requested ``(n_fit, x)`` targets."""
-    draws = bootstrap_draws(targets.select("n_fit").distinct(), n_trees, seed)
-    per_tree = draws.groupBy("n_fit", "tree").agg(F.array_distinct(F.collect_list("j")).alias("drawn"))
     return (
-        per_tree.join(targets, "n_fit")
+        bootstrap_draws(targets.select("n_fit").distinct(), n_trees, seed).join(targets, "n_fit")
         .select("n_fit", "x", _nearest(F.col("drawn"), F.col("x")).alias("j"))
         .groupBy("n_fit", "x", "j")
         .agg(F.count(F.lit(1)).alias("trees"))
@@ -105,7 +106,7 @@ def _weighted_predictions(series: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def forecast_curve(series: DataFrame, method: str = "expected", n_trees: int = N_TREES,
+def forecast_curve(series: DataFrame, method: str = "trees", n_trees: int = N_TREES,
                    seed: int = SEED) -> DataFrame:
     """Forest predictions per category at every month index 0..n; ``is_future`` marks x = n.
 
@@ -130,7 +131,7 @@ def next_month_forecast(curve: DataFrame) -> DataFrame:
     )
 
 
-def forecast_backtest(series: DataFrame, origins: int = BACKTEST_ORIGINS, method: str = "expected",
+def forecast_backtest(series: DataFrame, origins: int = BACKTEST_ORIGINS, method: str = "trees",
                       n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
     """One-month-ahead backtest on each category's last ``origins`` months.
 
@@ -152,19 +153,3 @@ def forecast_backtest(series: DataFrame, origins: int = BACKTEST_ORIGINS, method
         .select("category", F.col("x").cast("int").alias("month_index"), "month_end", "actual",
                 "prediction", (F.col("prediction") - F.col("actual")).alias("error"))
     )
-
-
-def exact_forecast_moments(series: DataFrame) -> DataFrame:
-    """``(category, expected, variance)`` of the next-month forecast of an unlimited forest.
-
-    Month j is the latest of n draws with probability ((j+1)/n)^n - (j/n)^n.
-    Used to judge a finite forest: its forecast should lie within a few
-    standard errors of ``expected``.
-    """
-    n = F.max("month_index").over(Window.partitionBy("category")) + 1
-    w = F.pow((F.col("month_index") + 1) / n, n) - F.pow(F.col("month_index") / n, n)
-    weighted = series.withColumn("w", w)
-    return weighted.groupBy("category").agg(
-        F.sum(F.col("w") * F.col("price_sum")).alias("expected"),
-        F.sum(F.col("w") * F.col("price_sum") * F.col("price_sum")).alias("m2"),
-    ).select("category", "expected", (F.col("m2") - F.col("expected") ** 2).alias("variance"))

@@ -95,3 +95,35 @@ def category_trend_series(monthly_revenue: DataFrame) -> DataFrame:
     return monthly_revenue.select(
         "category", F.row_number().over(order).alias("point"), "year", "month", "total_sales"
     )
+
+
+def category_pivot(monthly: DataFrame, empty: float | None = None) -> DataFrame:
+    """One row per month and one column per category, named exactly as stored.
+
+    ``monthly`` has month_end, category and price_sum. A month without a row of a
+    category has ``empty`` there. Names can differ in case alone; use
+    :func:`pivot_cells` where a case-sensitive column lookup is not at hand.
+    """
+    names = [r.category for r in monthly.select("category").distinct().orderBy("category").collect()]
+    wide = monthly.groupBy("month_end").pivot("category", names).agg(F.first("price_sum"))
+    by_place = wide.toDF("month_end", *[f"c{k}" for k in range(len(names))])
+    return by_place.select("month_end", *[
+        F.coalesce(f"c{k}", F.lit(empty).cast("double")).alias(name) for k, name in enumerate(names)
+    ])
+
+
+def pivot_cells(wide: DataFrame, value: str) -> DataFrame:
+    """The cells of a pivot table as rows of month_end, category and ``value``."""
+    names = wide.columns[1:]
+    by_place = wide.toDF("month_end", *[f"c{k}" for k in range(len(names))])
+    cells = [F.struct(F.lit(name).alias("category"), F.col(f"c{k}").alias(value)) for k, name in enumerate(names)]
+    empty = F.array().cast(f"array<struct<category: string, {value}: double>>")
+    return by_place.select("month_end", F.inline(F.array(*cells) if cells else empty))
+
+
+CATEGORY_PIVOT_SQL = f"""
+WITH monthly AS ({MONTHLY_CATEGORY_PRICE_SQL})
+SELECT m.month_end, c.category, price_sum, coalesce(price_sum, 0) AS price_sum_filled
+FROM (SELECT DISTINCT month_end FROM monthly) m CROSS JOIN (SELECT DISTINCT category FROM monthly) c
+LEFT JOIN monthly USING (month_end, category)
+"""

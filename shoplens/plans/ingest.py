@@ -60,18 +60,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # --- exactly-once load of drops ---------------------------------------------------------
 
 
+def _committed(spark: SparkSession, store_dir: str, table: str) -> DataFrame | None:
+    """Rows of a table from committed loads only; None before the first."""
+    loads = files.markers(spark, f"{store_dir}/commits")
+    if not loads:
+        return None
+    path = f"{store_dir}/{table}"
+    return spark.read.option("basePath", path).parquet(*[f"{path}/load_id={load}" for load in loads])
+
+
 def committed_deliveries(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    path = f"{store_dir}/deliveries"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return _committed(spark, store_dir, "deliveries")
 
 
 def pending_lines(spark: SparkSession, landing: DataFrame, store_dir: str) -> DataFrame:
-    """Lines of each file's earliest delivery, for files not loaded by any committed load."""
+    """Lines of each file's earliest delivery that no committed load has.
+
+    A delivery can reach the loader in several parts: once a file is in the log,
+    further lines of the same delivery are still taken, those of later ones not.
+    """
     first = landing_ops.earliest_deliveries(landing)
     done = committed_deliveries(spark, store_dir)
     if done is None:
         return first
-    return first.join(done.select("source_file").distinct(), "source_file", "left_anti")
+    logged = done.groupBy("source_file").agg(F.min("ingested_at").alias("logged_at"))
+    taken = first.join(logged, "source_file", "left").where("logged_at is null or logged_at = ingested_at")
+    if taken.where("logged_at is not null").limit(1).count() == 0:
+        return taken.select(first.columns)
+    lines = [_committed(spark, store_dir, t).select("source_file", "line_no") for t in ("sales", "quarantine")]
+    return taken.join(lines[0].union(lines[1]), ["source_file", "line_no"], "left_anti").select(first.columns)
 
 
 def run_ingest(spark: SparkSession, landing: DataFrame, store_dir: str) -> str | None:
@@ -93,21 +110,13 @@ def run_ingest(spark: SparkSession, landing: DataFrame, store_dir: str) -> str |
     files.write_parquet(landing_ops.accepted_lines(validated), f"{store_dir}/sales/load_id={load_id}", "append")
     files.write_parquet(landing_ops.rejected_lines(validated), f"{store_dir}/quarantine/load_id={load_id}",
                         "append")
-    # The log entry commits the load; it is written last.
     files.write_parquet(deliveries, f"{store_dir}/deliveries/load_id={load_id}", "append")
+    # One marker file, created last, commits the load.
+    files.add_marker(spark, f"{store_dir}/commits", load_id)
     validated.unpersist()
     return load_id
 
 
-def _committed(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
-    data = spark.read.parquet(f"{store_dir}/{table}")
-    done = committed_deliveries(spark, store_dir)
-    if done is None:
-        return data.limit(0)
-    # One row per committed load.
-    return data.join(F.broadcast(done.select("load_id").distinct()), "load_id", "left_semi")
-
-
 def loaded_sales(spark: SparkSession, store_dir: str) -> DataFrame:
     """The typed sales rows of every committed load."""
     if committed_deliveries(spark, store_dir) is None:

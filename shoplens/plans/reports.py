@@ -84,6 +84,14 @@ def category_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.category_stack(monthly_category_price(spark, tables_dir))
 
 
+def category_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cells of the monthly pivot table, empty ones as NULL and as 0."""
+    monthly = monthly_category_price(spark, tables_dir)
+    chart = timeseries.pivot_cells(timeseries.category_pivot(monthly), "price_sum")
+    filled = timeseries.pivot_cells(timeseries.category_pivot(monthly, empty=0.0), "price_sum_filled")
+    return chart.join(filled, ["month_end", "category"])
+
+
 def category_trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = sales.monthly_category_revenue(_complete(spark, tables_dir), ordered=False)
     return timeseries.category_trend_series(monthly)

@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from shoplens.functions.parsing import typed_double, typed_integer, typed_timestamp
 
 
+# Outer spaces tell categories apart, so writers keep them.
+AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV with column types inferred from the values (one extra pass over the data)."""
     return spark.read.csv(path, header=True, inferSchema=True)
@@ -57,7 +61,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def write_csv_folder(df: DataFrame, path: str, header: bool = False) -> None:
     """Write a folder of CSV part files, replacing an earlier version of the report."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    df.write.mode("overwrite").options(header=header, **AS_WRITTEN).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> str:
@@ -66,24 +70,38 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     Upstream work stays parallel; only the final write runs in one task (a
     shuffle into one partition, not a coalesce that would serialise the
     whole plan). The part file is written to a fresh sibling folder made by
-    this call, moved to ``path`` (which must not exist yet), and that folder
-    is then removed.
+    this call and moved to ``path``, in place of an earlier version of the
+    report; that folder is then removed.
     """
     spark = df.sparkSession
     staging = f"{path}.parts-{uuid.uuid4().hex}"
-    df.repartition(1).write.option("header", True).csv(staging)
+    df.repartition(1).write.options(header=True, **AS_WRITTEN).csv(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     fs = staging_path.getFileSystem(conf)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    if fs.exists(target):
-        raise FileExistsError(f"{path} exists; single-file reports go to a new path")
-    fs.rename(parts[0], target)
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(parts[0], target, how)
     fs.delete(staging_path, True)
     return path
 
 
+def add_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create an empty file: it exists or it doesn't, so it can commit what was written before it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+
+
+def markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the markers in a folder; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sources.files import add_marker, markers
+
 
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -30,8 +32,13 @@ class BatchStore:
         p, fs = self._fs(path)
         return fs.exists(p)
 
+    def _commits(self) -> list[tuple[int, str]]:
+        """Committed batches with their attempts, one marker file each."""
+        names = [name.split(".") for name in markers(self.spark, f"{self.root}/_commits")]
+        return [(int(batch), attempt) for batch, attempt in names]
+
     def is_committed(self, batch_id: int) -> bool:
-        return self.exists(f"{self.root}/_commits/batch={batch_id}")
+        return any(batch == batch_id for batch, _ in self._commits())
 
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
@@ -40,14 +47,11 @@ class BatchStore:
         df.write.mode("append").parquet(f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
 
     def commit(self, batch_id: int, attempt: str) -> None:
-        self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits/batch={batch_id}")
+        add_marker(self.spark, f"{self.root}/_commits", f"{batch_id}.{attempt}")
 
     def commits(self) -> DataFrame | None:
-        path = f"{self.root}/_commits"
-        if not self.exists(path):
-            return None
-        return self.spark.read.parquet(path).select(F.col("batch").cast("long"), "attempt")
+        done = self._commits()
+        return self.spark.createDataFrame(done, "batch long, attempt string") if done else None
 
     def appended(self, name: str, schema: str) -> DataFrame:
         """Every committed row of an append-only output."""
@@ -59,17 +63,6 @@ class BatchStore:
         # One row per committed batch: a small table.
         return data.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
-    def latest(self, name: str, schema: str) -> DataFrame:
-        """The snapshot output of the newest committed batch that wrote ``name``."""
-        commits = self.commits()
-        if commits is None:
-            return self.spark.createDataFrame([], schema)
-        for row in commits.orderBy(F.desc("batch")).collect():
-            path = f"{self.root}/{name}/batch={row['batch']}/attempt={row['attempt']}"
-            if self.exists(path):
-                return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
-
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str, trigger_files: int | None = None) -> None:
     """Run a ``foreachBatch`` stream until its input is exhausted, then stop it."""

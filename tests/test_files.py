@@ -37,3 +37,14 @@ def test_typed_scan_binds_by_name_and_keeps_extra_columns(spark, scratch):
     assert df.columns == ["price", "order_id", "note", "quantity"]
     got = sorted(map(tuple, df.collect()), key=lambda r: r[1])
     assert got == [(12.5, 7, "first", 2), (None, 8, None, None)]
+
+
+def test_reports_keep_outer_spaces_and_replace_earlier_versions(spark, scratch):
+    names = [" Books", "Books ", "Books"]
+    for rows in (names, names[:2]):
+        df = spark.createDataFrame([(n,) for n in rows], "category string")
+        files.write_csv_folder(df, f"{scratch}/folder", header=True)
+        files.write_single_csv(df, f"{scratch}/one.csv")
+        for path in ("folder", "one.csv"):
+            assert sorted(r.category for r in files.read_csv_text(spark, f"{scratch}/{path}").collect()) == sorted(rows)
+    assert not glob.glob(f"{scratch}/*parts-*")

@@ -1,6 +1,5 @@
 """The relational forest equals a tree-by-tree forest and stays near its exact expectation."""
 
-import hashlib
 import math
 
 import numpy as np
@@ -10,12 +9,23 @@ from shoplens.operators import forecast
 from shoplens.plans import reports
 
 
+def _twister(seed):
+    """Integers of a Mersenne Twister: the lowest bits of its outputs, too large ones left out."""
+    bits = np.random.MT19937()
+    bits._legacy_seeding(seed)
+
+    def below(m):
+        while (value := bits.random_raw() & ((1 << (m - 1).bit_length()) - 1)) >= m:
+            pass
+        return value
+
+    return below
+
+
 def _tree_draws(n, n_trees=100, seed=42):
-    out = []
-    for t in range(n_trees):
-        out.append(sorted({int(hashlib.md5(f"{seed}:{t}:{i}".encode()).hexdigest()[:8], 16) % n
-                           for i in range(n)}))
-    return out
+    seeds = _twister(seed)
+    each = [_twister(seeds(2**31 - 1)) for _ in range(n_trees)]
+    return [sorted({below(n) for _ in range(n)}) for below in each]
 
 
 def _nearest(drawn, x):
@@ -34,7 +44,7 @@ def _exact_probs(n, x):
 @pytest.fixture(scope="module")
 def series_and_curve(spark, sf001):
     series = reports.dense_monthly_series(spark, sf001).toPandas()
-    curve = reports.forecast_curve(spark, sf001).toPandas()
+    curve = forecast.forecast_curve(reports.dense_monthly_series(spark, sf001), method="expected").toPandas()
     return series, curve
 
 
@@ -52,6 +62,16 @@ def test_seeded_trees_equal_tree_by_tree_forest(spark, series_and_curve):
             assert math.isclose(got[x], want, rel_tol=1e-9, abs_tol=1e-6)
 
 
+def test_forest_stays_near_its_expectation(spark, sf001, series_and_curve):
+    series, expected = series_and_curve
+    curve = reports.forecast_curve(spark, sf001).toPandas()
+    both = curve.merge(expected, on=["category", "month_index"])
+    y = series.groupby("category").price_sum
+    reach = both.category.map(y.max() - y.min())
+    assert len(both) == len(expected) and ((both.prediction_x - both.prediction_y).abs() <= 0.4 * reach).all()
+    assert forecast.tree_months(1) == [[0]] * 100 and _twister(42)(2**31 - 1) == 1608637542
+
+
 def test_curve_within_four_standard_errors_and_range(series_and_curve):
     series, curve = series_and_curve
     n = int(series.month_index.max()) + 1

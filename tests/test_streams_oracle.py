@@ -3,6 +3,7 @@
 import pytest
 
 from shoplens.streaming import landing, visits
+from shoplens.streaming.batch_store import BatchStore
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -23,3 +24,22 @@ def test_stream_matches_sql(spark, data_root, folder, fn, sql):
     got = rows_of_spark(fn(spark, tables_dir))
     want = rows_of_sql(duck(tables_dir), sql)
     assert_same(got, want)
+
+
+def test_tables_in_several_files_lose_nothing(spark, data_root, scratch):
+    """A delivery spread over files, and a stop while a batch is written, change no result."""
+    for name in ("landing_lines", "site_visits"):
+        table = spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    con = duck(f"{data_root}/sf0.01")
+    got = rows_of_spark(landing.stream_landing_monthly_revenue(spark, scratch))
+    assert_same(got, rows_of_sql(con, landing.STREAM_LANDING_MONTHLY_REVENUE_SQL))
+
+
+def test_unfinished_commit_is_no_commit(spark, scratch):
+    store = BatchStore(spark, scratch)
+    store.write("rows", spark.range(3), 0, "stopped")
+    assert not store.is_committed(0) and store.appended("rows", "id long").count() == 0
+    store.write("rows", spark.range(3), 0, "again")
+    store.commit(0, "again")
+    assert store.is_committed(0) and store.appended("rows", "id long").count() == 3
