@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_COLUMN = "_encryption_key"
 CONTACT_COLUMNS = ["email", "full_name", "phone"]
 
 # Salted digests of the account table with salt 'shop-salt-1' (DuckDB, over shop_users).
@@ -39,6 +40,11 @@ def pseudonymize_lines(order_lines: DataFrame, salt: str) -> DataFrame:
     return order_lines.select(*cols)
 
 
+def _with_key(df: DataFrame, key: bytes) -> DataFrame:
+    """Add the key as a column of a one-row table: as a constant, query plans and event logs would show it."""
+    return df.crossJoin(F.broadcast(df.sparkSession.createDataFrame([(bytearray(key),)], f"{KEY_COLUMN} binary")))
+
+
 def encrypt_columns(df: DataFrame, columns: dict[str, str], key: bytes) -> DataFrame:
     """AES-256-GCM encrypt text columns ``{source: target}`` with the caller's 32-byte key.
 
@@ -47,10 +53,10 @@ def encrypt_columns(df: DataFrame, columns: dict[str, str], key: bytes) -> DataF
     """
     if len(key) != 32:
         raise ValueError("AES-256 needs a 32-byte key")
-    k = F.lit(key)
+    k = F.col(KEY_COLUMN)
     enc = {t: F.aes_encrypt(F.encode(F.col(s), "UTF-8"), k, F.lit("GCM")) for s, t in columns.items()}
     keep = [c for c in df.columns if c not in columns]
-    return df.select(*keep, *[v.alias(t) for t, v in enc.items()])
+    return _with_key(df, key).select(*keep, *[v.alias(t) for t, v in enc.items()])
 
 
 def decrypt_columns(df: DataFrame, columns: dict[str, str], key: bytes) -> DataFrame:
@@ -58,10 +64,10 @@ def decrypt_columns(df: DataFrame, columns: dict[str, str], key: bytes) -> DataF
 
     A wrong key or a changed byte fails GCM authentication and the job fails.
     """
-    k = F.lit(key)
+    k = F.col(KEY_COLUMN)
     dec = {t: F.decode(F.aes_decrypt(F.col(s), k, F.lit("GCM")), "UTF-8") for s, t in columns.items()}
     keep = [c for c in df.columns if c not in columns]
-    return df.select(*keep, *[v.alias(t) for t, v in dec.items()])
+    return _with_key(df, key).select(*keep, *[v.alias(t) for t, v in dec.items()])
 
 
 def encrypt_user_contacts(users: DataFrame, key: bytes) -> DataFrame:

@@ -287,14 +287,14 @@ def encrypt_user_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_key(spark: SparkSession) -> bytes:
-    """The 32-byte key from ``spark.shoplens.contactKey`` (hex); a random one when unset."""
+    """The 32-byte key from ``spark.shoplens.contactSecretKey`` (hex); a random one when unset."""
     import os
 
-    configured = spark.conf.get("spark.shoplens.contactKey", None)
+    configured = spark.conf.get("spark.shoplens.contactSecretKey", None)
     if configured:
         return bytes.fromhex(configured)
     key = os.urandom(32)
-    spark.conf.set("spark.shoplens.contactKey", key.hex())
+    spark.conf.set("spark.shoplens.contactSecretKey", key.hex())
     return key
 
 
