@@ -10,7 +10,6 @@ from tokenizers import Tokenizer
 from shoplens.llm.packing import filling_order, pack, packed_corpus
 
 
-
 def check_pieces(spark, docs, window):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
