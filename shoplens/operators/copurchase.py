@@ -5,9 +5,9 @@ the buyer's purchase list. With ``n_a`` lines of product a and ``n_b`` of b that
 is ``n_a * n_b`` for a < b and ``n_a * (n_a - 1) / 2`` for the self-pair. The
 operators use this closed form: lines are first reduced to one row per
 (user, product) with its count, and pairs come from a self-join of that
-reduced table on ``user_id``. Nothing enumerates list positions, and the join
-is an ordinary sort-merge join that spills and that adaptive execution splits
-when one buyer is much larger than the rest.
+reduced table on ``user_id``. Nothing enumerates list positions. A buyer of very
+many products has far more pairs than products, so the join cuts such a buyer's
+products into shares that different tasks pair with all the others.
 """
 
 from __future__ import annotations
@@ -85,6 +85,9 @@ SELECT * FROM ranked WHERE rank <= 5
 """
 
 
+PRODUCTS_PER_SHARE = 2_000
+
+
 def user_product_lists(lines: DataFrame) -> DataFrame:
     """Every product each user bought, repeats kept, as one ascending list per user."""
     return lines.where(F.col("product_id").isNotNull()).groupBy("user_id").agg(
@@ -101,23 +104,34 @@ def user_product_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def user_product_pairs(lines: DataFrame) -> DataFrame:
+def _same_buyer_pairs(counts: DataFrame, share: int = PRODUCTS_PER_SHARE) -> DataFrame:
+    """``(user_id, product_a, n_a, product_b, n_b)`` for products a <= b of one buyer.
+
+    counts: ``(user_id, product_id, n)``. One task pairs at most about ``share``
+    products with a buyer's others; a buyer of more is spread over several.
+    """
+    shares = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / share).cast("int")
+    sized = counts.withColumn("shares", shares)
+    a = sized.select(
+        "user_id", F.col("product_id").alias("product_a"), F.col("n").alias("n_a"),
+        F.pmod(F.hash("product_id"), "shares").alias("share"))
+    b = sized.select(
+        "user_id", F.col("product_id").alias("product_b"), F.col("n").alias("n_b"),
+        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    return a.join(b, ["user_id", "share"]).where("product_a <= product_b").drop("share")
+
+
+def user_product_pairs(lines: DataFrame, share: int = PRODUCTS_PER_SHARE) -> DataFrame:
     """Pair counts per user with ``product_a <= product_b``, as the list-position counter gives.
 
     ``lines`` are complete purchase lines, so every line has a user.
     """
-    counts = user_product_counts(lines)
-    a = counts.select(F.col("user_id"), F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
-    b = counts.select(F.col("user_id").alias("user_b"), F.col("product_id").alias("product_b"),
-                      F.col("n").alias("n_b"))
-    joined = a.join(
-        b, (a["user_id"] == b["user_b"]) & (a["product_a"] <= b["product_b"]), "inner"
-    )
     pair_count = F.when(
         F.col("product_a") == F.col("product_b"), F.expr("n_a * (n_a - 1) div 2")
     ).otherwise(F.col("n_a") * F.col("n_b")).cast("bigint")
     return (
-        joined.where((F.col("product_a") < F.col("product_b")) | (F.col("n_a") > 1))
+        _same_buyer_pairs(user_product_counts(lines), share)
+        .where((F.col("product_a") < F.col("product_b")) | (F.col("n_a") > 1))
         .select("user_id", "product_a", "product_b", pair_count.alias("pair_count"))
     )
 
@@ -138,15 +152,13 @@ def product_associations(lines: DataFrame, min_users: int = 2) -> DataFrame:
     Products bought by fewer than ``min_users`` users cannot reach the
     threshold, so they are removed before the pair join; N is counted first.
     """
-    owners = lines.where(F.col("product_id").isNotNull()).select("user_id", "product_id").distinct()
+    owners = user_product_counts(lines)
     n_users = owners.select(F.count_distinct("user_id").alias("n_users"))
     buyers = owners.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     popular = owners.join(buyers.where(F.col("buyers") >= min_users), "product_id", "left_semi")
-    a = popular.select(F.col("user_id"), F.col("product_id").alias("antecedent"))
-    b = popular.select(F.col("user_id").alias("user_b"), F.col("product_id").alias("consequent"))
     shared = (
-        a.join(b, (a["user_id"] == b["user_b"]) & (a["antecedent"] < b["consequent"]))
-        .groupBy("antecedent", "consequent")
+        _same_buyer_pairs(popular).where("product_a < product_b")
+        .groupBy(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"))
         .agg(F.count(F.lit(1)).alias("users"))
         .where(F.col("users") >= min_users)
     )
