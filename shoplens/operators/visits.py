@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.calendar import wallclock_micros, wallclock_seconds
+
 DAILY_CONVERSION_RATE_SQL = """
 WITH e AS (SELECT DISTINCT CAST(event_ts AS DATE) AS day, user_id, event_type = 'purchase' AS bought
            FROM site_visits WHERE user_id IS NOT NULL),
@@ -84,7 +86,7 @@ def visit_funnel(visits: DataFrame) -> DataFrame:
 
 def delay_micros() -> F.Column:
     """``received_at - event_ts`` in microseconds of wall-clock time."""
-    return F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("received_at"))
+    return wallclock_micros("received_at") - wallclock_micros("event_ts")
 
 
 def is_late(max_delay_seconds: int = LATE_AFTER_SECONDS) -> F.Column:
@@ -124,39 +126,32 @@ def visitor_key() -> F.Column:
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Split each visitor's events into sessions at gaps of ``gap_seconds`` or more.
 
-    Batch form: a lag over each visitor's events marks session starts, and a
-    running sum of the marks numbers the sessions.
+    Events in one slot of ``gap_seconds`` always share a session, so they are
+    first summed up per visitor and slot, partly before the shuffle. Only slots
+    are then put in order and joined where the pause between them is short
+    enough: a visitor with a third of all events has no more slots than the
+    calendar.
     """
-    keyed = events.withColumn("visitor_key", visitor_key())
-    order = Window.partitionBy("visitor_key").orderBy("event_ts", "event_id")
-    prev_ts = F.lag("event_ts").over(order)
-    gap = F.timestamp_diff("MICROSECOND", prev_ts, F.col("event_ts"))
-    starts = keyed.withColumn(
-        "new_session", F.when(prev_ts.isNull() | (gap >= gap_seconds * 1_000_000), 1).otherwise(0)
-    )
-    numbered = starts.withColumn("session_no", F.sum("new_session").over(order))
-    return numbered.groupBy("visitor_key", "session_no").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
+    slots = events.groupBy(
+        visitor_key().alias("visitor_key"),
+        F.floor(wallclock_seconds("event_ts") / gap_seconds).alias("slot"),
+    ).agg(
+        F.min("event_ts").alias("slot_start"),
+        F.max("event_ts").alias("slot_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == "product_view").alias("product_views"),
         F.count_if(F.col("event_type") == "purchase").alias("purchases"),
         F.max((F.col("event_type") == "add_to_cart").cast("int")).alias("carted"),
     )
-
-
-def hourly_event_counts(events: DataFrame) -> DataFrame:
-    """Events per one-hour tumbling window of event time and event type."""
-    ts = F.col("event_ts")
-    start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    return events.groupBy(start.alias("window_start"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count("user_id").alias("with_user"),
-        F.sum("amount").alias("amount"),
-    ).select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "event_type", "events", "with_user", "amount",
+    order = Window.partitionBy("visitor_key").orderBy("slot")
+    pause = wallclock_micros("slot_start") - wallclock_micros(F.lag("slot_end").over(order))
+    starts = slots.withColumn("new_session", F.when(pause < gap_seconds * 1_000_000, 0).otherwise(1))
+    numbered = starts.withColumn("session_no", F.sum("new_session").over(order))
+    return numbered.groupBy("visitor_key", "session_no").agg(
+        F.min("slot_start").alias("session_start"),
+        F.max("slot_end").alias("session_end"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("events", "product_views", "purchases")],
+        F.max("carted").alias("carted"),
     )
 
 
