@@ -38,33 +38,22 @@ FROM m
 """
 
 
-def observed_months(monthly: DataFrame) -> DataFrame:
-    """Distinct ``month_end`` values numbered 0..n-1 in time order.
-
-    A month without any sale does not exist here. The un-partitioned window
-    runs over distinct months only, at most twelve rows per year of data.
-    """
-    months = monthly.select("month_end").distinct()
-    return months.withColumn(
-        "month_index", (F.row_number().over(Window.orderBy("month_end")) - 1).cast("int")
-    )
-
-
 def dense_monthly_series(monthly: DataFrame) -> DataFrame:
     """Every category of ``monthly`` at every observed month, zero-filled and numbered.
 
-    ``monthly`` is ``monthly_category_price``. The grid is categories times
-    observed months: both sides are small and bounded (the category list and
-    the calendar span), and the result is the grid itself, so the months are
-    broadcast to the categories.
+    ``monthly`` is ``monthly_category_price``; a month without any sale does not
+    exist. It is read once: each category becomes one row with its sums by month,
+    and the un-partitioned window runs over these few rows to list all months.
     """
-    months = observed_months(monthly)
-    categories = monthly.select("category").distinct()
-    grid = categories.crossJoin(F.broadcast(months))
+    by_category = monthly.groupBy("category").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_end", "price_sum"))).alias("sums"))
+    observed = F.flatten(F.collect_list(F.map_keys("sums")).over(Window.partitionBy()))
+    months = F.array_sort(F.array_distinct(observed))
     return (
-        grid.join(monthly, ["category", "month_end"], "left")
+        by_category.withColumn("months", months)
+        .select("category", "sums", F.posexplode("months").alias("month_index", "month_end"))
         .select("category", "month_end", "month_index",
-                F.coalesce("price_sum", F.lit(0.0)).alias("price_sum"))
+                F.coalesce(F.col("sums")[F.col("month_end")], F.lit(0.0)).alias("price_sum"))
     )
 
 
