@@ -255,8 +255,11 @@ def write_partitioned_sales(order_lines: DataFrame, path: str) -> None:
     """Write the sales lines partitioned by year and month of their timestamp.
 
     Rows without a timestamp land in the NULL partition; nothing is dropped.
+    Rebalancing first brings a month's rows together in a few tasks of even
+    size, so a month has few files and a large month several.
     """
     (order_lines.withColumns({"year": year_of("timestamp"), "month": month_of("timestamp")})
+     .hint("rebalance", "year", "month")
      .write.mode("overwrite").partitionBy("year", "month").parquet(path))
 
 
