@@ -107,8 +107,12 @@ def site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "site_visits")
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a table as a stream of its files, ``files_per_batch`` files per micro-batch.
+STREAM_BATCH_BYTES = 32 << 30
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream of its files; a micro-batch takes about ``batch_bytes``, at least one file.
 
     A table stored as a folder is streamed as that folder; a table stored as a
     single file is streamed from its parent folder, filtered to its name.
@@ -117,7 +121,7 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, files_per
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     is_dir = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if is_dir:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.sources.files import add_marker, markers
 
@@ -43,8 +44,10 @@ class BatchStore:
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 
-    def write(self, name: str, df: DataFrame, batch_id: int, attempt: str) -> None:
-        df.write.mode("append").parquet(f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
+    def write(self, name: str, df: DataFrame, batch_id: int, attempt: str, by: str | None = None) -> None:
+        """Write an output of a batch, in one folder for each value of ``by`` if it is given."""
+        writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+        writer.mode("append").parquet(f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
 
     def commit(self, batch_id: int, attempt: str) -> None:
         add_marker(self.spark, f"{self.root}/_commits", f"{batch_id}.{attempt}")
@@ -59,12 +62,13 @@ class BatchStore:
         commits = self.commits()
         if commits is None or not self.exists(path):
             return self.spark.createDataFrame([], schema)
-        data = self.spark.read.parquet(path)
+        data = self.spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(path)
         # One row per committed batch: a small table.
-        return data.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+        return data.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").select(
+            T.StructType.fromDDL(schema).names)
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str, trigger_files: int | None = None) -> None:
+def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     """Run a ``foreachBatch`` stream until its input is exhausted, then stop it."""
     query = (
         stream.writeStream.foreachBatch(handler)

@@ -44,8 +44,9 @@ def run_landing_stream(spark: SparkSession, source: DataFrame, store_dir: str, c
     run_to_end(source, handle, checkpoint)
 
 
-def stream_landing_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_landing_monthly_revenue(spark: SparkSession, tables_dir: str,
+                                   batch_bytes: int = tables.STREAM_BATCH_BYTES) -> DataFrame:
     base = run_dir(spark, "stream_landing_monthly_revenue")
-    source = tables.read_table_stream(spark, tables_dir, "landing_lines")
+    source = tables.read_table_stream(spark, tables_dir, "landing_lines", batch_bytes)
     run_landing_stream(spark, source, f"{base}/store", f"{base}/checkpoint")
     return monthly_revenue(ingest.loaded_sales(spark, f"{base}/store"))

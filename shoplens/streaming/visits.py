@@ -5,9 +5,12 @@ The stream reads ``site_visits`` in arrival order. Each micro-batch:
 1. sets aside late events (more than 48 hours between event and arrival);
 2. keeps the earliest copy of each on-time event not emitted by an earlier
    batch, and appends it to the clean ``events`` output;
-3. appends per-batch partial aggregates for the reports (hourly counts,
+3. appends the partial aggregates of the reports asked for (hourly counts,
    visitor-days, delivery statistics).
 
+Copies of an event carry the time of that event. Earlier events are therefore
+kept by event day, and a batch looks for copies only on the days it holds.
+
 All writes of a batch commit together (see ``batch_store``), so a restart
 neither loses nor repeats an event. Report views add up the committed
 partials, which are far smaller than the events themselves.
@@ -87,7 +90,8 @@ HOURLY_SCHEMA = ("window_start timestamp_ntz, event_type string, events bigint,
 USER_DAYS_SCHEMA = "day date, user_id bigint, bought int"
 DELIVERY_SCHEMA = ("day date, deliveries bigint, late bigint, clock_ahead bigint, redelivered bigint, "
                    "max_delay_seconds bigint")
-SEEN_SCHEMA = "event_id bigint"
+BATCH_BYTES = tables.STREAM_BATCH_BYTES
+SEEN_SCHEMA = "event_id bigint, event_day date"
 
 
 def _hourly_partials(events: DataFrame) -> DataFrame:
@@ -126,29 +130,43 @@ def _delivery_partials(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 class VisitStreamJob:
-    """The click-stream job: one ``foreachBatch`` handler and the views over its outputs."""
+    """The click-stream job: one ``foreachBatch`` handler and the views over its outputs.
+
+    reports: the reports to keep partial results for, of ``hourly``,
+    ``user_days`` and ``deliveries``. Clean and late events are always kept.
+    """
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    def __init__(self, spark: SparkSession, store_dir: str,
+                 reports: tuple[str, ...] = ("hourly", "user_days", "deliveries")):
         self.spark = spark
         self.store = BatchStore(spark, store_dir)
+        self.reports = reports
+
+    def _ids(self, output: str, days: list) -> DataFrame:
+        """Ids that earlier batches wrote to ``output`` for events of these days."""
+        return self.store.appended(output, SEEN_SCHEMA).where(F.col("event_day").isin(days)).select("event_id")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
         attempt = self.store.new_attempt()
+        day = F.to_date("event_ts").alias("event_day")
         batch = batch.persist()
-        late = batch.where(visit_ops.is_late())
+        # One value for each calendar day.
+        days = [r.event_day for r in batch.select(day).distinct().collect()]
         on_time = batch.where(~visit_ops.is_late())
-        emitted = self.store.appended("events", EVENTS_SCHEMA).select("event_id")
-        fresh = visit_ops.earliest_copies(on_time).join(emitted, "event_id", "left_anti").persist()
-        seen = self.store.appended("seen", SEEN_SCHEMA)
-        self.store.write("events", fresh, batch_id, attempt)
-        self.store.write("late", late, batch_id, attempt)
-        self.store.write("hourly", _hourly_partials(fresh), batch_id, attempt)
-        self.store.write("user_days", _user_day_partials(fresh), batch_id, attempt)
-        self.store.write("deliveries", _delivery_partials(batch, seen), batch_id, attempt)
-        self.store.write("seen", batch.select("event_id").distinct().join(seen, "event_id", "left_anti"),
-                         batch_id, attempt)
+        fresh = visit_ops.earliest_copies(on_time).join(self._ids("events", days), "event_id", "left_anti").persist()
+        self.store.write("events", fresh.select("*", day), batch_id, attempt, by="event_day")
+        self.store.write("late", batch.where(visit_ops.is_late()), batch_id, attempt)
+        if "hourly" in self.reports:
+            self.store.write("hourly", _hourly_partials(fresh), batch_id, attempt)
+        if "user_days" in self.reports:
+            self.store.write("user_days", _user_day_partials(fresh), batch_id, attempt)
+        if "deliveries" in self.reports:
+            seen = self._ids("seen", days)
+            self.store.write("deliveries", _delivery_partials(batch, seen), batch_id, attempt)
+            self.store.write("seen", batch.select("event_id", day).distinct().join(seen, "event_id", "left_anti"),
+                             batch_id, attempt, by="event_day")
         self.store.commit(batch_id, attempt)
         fresh.unpersist()
         batch.unpersist()
@@ -192,33 +210,33 @@ class VisitStreamJob:
         )
 
 
-def _run(spark: SparkSession, tables_dir: str, job: str) -> VisitStreamJob:
+def _run(spark: SparkSession, tables_dir: str, job: str, batch_bytes: int, *reports: str) -> VisitStreamJob:
     base = run_dir(spark, job)
-    runner = VisitStreamJob(spark, f"{base}/store")
-    runner.run(tables.read_table_stream(spark, tables_dir, "site_visits"), f"{base}/checkpoint")
+    runner = VisitStreamJob(spark, f"{base}/store", reports)
+    runner.run(tables.read_table_stream(spark, tables_dir, "site_visits", batch_bytes), f"{base}/checkpoint")
     return runner
 
 
-def stream_visit_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream_visit_dedup").clean_events()
+def stream_visit_dedup(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return _run(spark, tables_dir, "stream_visit_dedup", batch_bytes).clean_events()
 
 
-def stream_daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream_daily_conversion").daily_conversion()
+def stream_daily_conversion(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return _run(spark, tables_dir, "stream_daily_conversion", batch_bytes, "user_days").daily_conversion()
 
 
-def stream_sessionize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream_sessionize_visits").sessions().select(
+def stream_sessionize_visits(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return _run(spark, tables_dir, "stream_sessionize_visits", batch_bytes).sessions().select(
         "visitor_key", "session_start", "session_end", "events", "product_views", "purchases")
 
 
-def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream_hourly_event_counts").hourly_event_counts()
+def stream_hourly_event_counts(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return _run(spark, tables_dir, "stream_hourly_event_counts", batch_bytes, "hourly").hourly_event_counts()
 
 
-def stream_cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visit_ops.cart_abandonment(_run(spark, tables_dir, "stream_cart_abandonment").sessions())
+def stream_cart_abandonment(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return visit_ops.cart_abandonment(_run(spark, tables_dir, "stream_cart_abandonment", batch_bytes).sessions())
 
 
-def stream_late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, "stream_late_event_report").late_event_report()
+def stream_late_event_report(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return _run(spark, tables_dir, "stream_late_event_report", batch_bytes, "deliveries").late_event_report()

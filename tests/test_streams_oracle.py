@@ -1,7 +1,10 @@
 """Final results of the streaming jobs equal their expected-result SQL run by DuckDB."""
 
+import tempfile
+
 import pytest
 
+from shoplens.sources import tables
 from shoplens.streaming import landing, visits
 from shoplens.streaming.batch_store import BatchStore
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
@@ -26,14 +29,59 @@ def test_stream_matches_sql(spark, data_root, folder, fn, sql):
     assert_same(got, want)
 
 
-def test_tables_in_several_files_lose_nothing(spark, data_root, scratch):
-    """A delivery spread over files, and a stop while a batch is written, change no result."""
+@pytest.fixture(scope="module")
+def split_tables(spark, data_root):
+    """The streamed tables in three files each."""
+    folder = tempfile.mkdtemp(prefix="shoplens-test-")
     for name in ("landing_lines", "site_visits"):
-        table = spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
-        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
-    con = duck(f"{data_root}/sf0.01")
-    got = rows_of_spark(landing.stream_landing_monthly_revenue(spark, scratch))
-    assert_same(got, rows_of_sql(con, landing.STREAM_LANDING_MONTHLY_REVENUE_SQL))
+        spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_batches_add_up(spark, data_root, split_tables, fn, sql):
+    """A batch for each file gives the results of one batch, with deliveries and copies spread over files."""
+    got = fn(spark, split_tables, batch_bytes=1)
+    if fn is visits.stream_visit_dedup:
+        # Which copy stays depends on the file that comes first.
+        got, sql = got.select("event_id"), f"SELECT event_id FROM ({sql})"
+    assert_same(rows_of_spark(got), rows_of_sql(duck(f"{data_root}/sf0.01"), sql))
+
+
+def test_stop_before_a_commit_repeats_no_event(spark, data_root, split_tables, scratch, monkeypatch):
+    want = rows_of_sql(duck(f"{data_root}/sf0.01"), f"SELECT event_id FROM ({visits.STREAM_VISIT_DEDUP_SQL})")
+    commit, batches = BatchStore.commit, []
+
+    def stop_at_second(store, batch_id, attempt):
+        batches.append(batch_id)
+        if len(batches) == 2:
+            raise RuntimeError("stopped for the test")
+        commit(store, batch_id, attempt)
+
+    monkeypatch.setattr(BatchStore, "commit", stop_at_second)
+    job = visits.VisitStreamJob(spark, f"{scratch}/store")
+    source = tables.read_table_stream(spark, split_tables, "site_visits", batch_bytes=1)
+    with pytest.raises(Exception, match="stopped for the test"):
+        job.run(source, f"{scratch}/checkpoint")
+    job.run(source, f"{scratch}/checkpoint")
+    assert batches == [0, 1, 1, 2]
+    assert_same(rows_of_spark(job.clean_events().select("event_id")), want)
+
+
+def test_sessions_ignore_the_session_time_zone(spark):
+    """35 minutes across a clock change in Sydney are 35 minutes."""
+    rows = spark.sql("""
+        SELECT id AS event_id, 's' AS session_id, 7L AS user_id, 'purchase' AS event_type,
+               timestamp_ntz'2024-10-06 01:40:00' + make_dt_interval(0, 0, id * 29, 0) AS event_ts
+        FROM range(4) UNION ALL
+        SELECT 9, 's', 7L, 'add_to_cart', timestamp_ntz'2024-10-06 03:37:00'""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        got = sorted((r.events, r.purchases, r.carted) for r in visits.visit_ops.sessionize(rows).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(1, 0, 1), (4, 4, 0)]
 
 
 def test_unfinished_commit_is_no_commit(spark, scratch):
