@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_of, year_of
 from shoplens.functions.money import line_value
+from shoplens.functions.text import folded, trimmed
 from shoplens.operators.cleaning import COMPLETE_LINES_SQL
 
 PRICE_ANOMALIES_SQL = """
@@ -170,3 +171,35 @@ def catalog_category_mismatch(order_lines: DataFrame, catalog: DataFrame) -> Dat
     )
     return joined.select("product_id", "sale_category", "catalog_category",
                          kind.alias("kind"), "lines")
+
+
+# Text is lower-cased here, which folds the case of the categories' letters.
+CATEGORY_CANONICAL_REVENUE_SQL = f"""
+WITH lines AS (SELECT *, lower(trim(category)) AS k FROM ({COMPLETE_LINES_SQL})),
+names AS (SELECT lower(trim(category)) AS k, min(category) AS name FROM catalog_products GROUP BY 1)
+SELECT coalesce(name, min(trim(category))) AS category, name IS NOT NULL AS in_catalog,
+       CAST(sum(CAST(price AS DECIMAL(18,4)) * quantity) AS DOUBLE) AS total_sales, count(*) AS order_count
+FROM lines LEFT JOIN names USING (k) GROUP BY k, name
+"""
+
+
+def category_canonical_revenue(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Revenue per category with case and outer spaces of the sales' text folded onto the catalog's names.
+
+    Text that matches no catalog category keeps a group of its own, named by its
+    first trimmed spelling. Lines are summed per spelling before the match.
+    """
+    spellings = lines.groupBy("category").agg(
+        F.sum(line_value()).alias("sales"), F.count(F.lit(1)).alias("lines"))
+    names = (
+        catalog.select("category").distinct()
+        .groupBy(folded(trimmed("category")).alias("key")).agg(F.min("category").alias("name"))
+    )
+    return (
+        spellings.withColumn("key", folded(trimmed("category"))).join(names, "key", "left")
+        .groupBy("key", "name")
+        .agg(F.min(trimmed("category")).alias("spelling"), F.sum("sales").cast("double").alias("total_sales"),
+             F.sum("lines").cast("bigint").alias("order_count"))
+        .select(F.coalesce("name", "spelling").alias("category"), F.col("name").isNotNull().alias("in_catalog"),
+                "total_sales", "order_count")
+    )

@@ -225,3 +225,85 @@ def user_recommendations(lines: DataFrame, recommendations: DataFrame, k: int =
         .where(F.col("rank") <= k)
         .select("user_id", "rank", "product_id", "score")
     )
+
+
+def popular_suggestions(lines: DataFrame, k: int = 5) -> DataFrame:
+    """``(user_id, rank, product_id)``: the k best-selling products that each buyer has not bought.
+
+    With a buyer's own products numbered 1, 2 ... by their place in the sales
+    ranking, place minus number tells how many others stand before each, and so
+    which places are left. Nobody is compared with the whole ranking, whose
+    window runs over one row per product of the catalog.
+    """
+    places = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).select(
+        "product_id", F.row_number().over(Window.orderBy(F.desc("n"), "product_id")).alias("place"))
+    own = lines.select("user_id", "product_id").distinct().join(places, "product_id")
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    before = own.withColumn("others", F.col("place") - number).groupBy("user_id").agg(
+        *[F.count_if(F.col("others") < rank).alias(f"own_{rank}") for rank in range(1, k + 1)])
+    free = before.select("user_id", F.inline(F.array(*[
+        F.struct(F.lit(rank).alias("rank"), (F.col(f"own_{rank}") + rank).cast("int").alias("place"))
+        for rank in range(1, k + 1)])))
+    return free.join(places, "place").select("user_id", "rank", "product_id")
+
+
+def recommendation_backtest(lines: DataFrame, start: str = "2024-12-01", end: str = "2025-01-01",
+                            k: int = 5) -> DataFrame:
+    """How often suggestions made before ``start`` name a product the buyer first buys before ``end``.
+
+    ``copurchase`` suggests by :func:`user_recommendations`, ``popular`` by
+    :func:`popular_suggestions`, both from earlier lines alone. A hit is a user
+    with a new product among the first 1, 2 ... k suggestions.
+    """
+    times = F.col("timestamp")
+    train = lines.where(times < F.lit(start).cast("timestamp_ntz"))
+    test = lines.where((times >= F.lit(start).cast("timestamp_ntz")) & (times < F.lit(end).cast("timestamp_ntz")))
+    new = (
+        test.select("user_id", "product_id").distinct()
+        .join(train.select("user_id").distinct(), "user_id", "left_semi")
+        .join(train.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "left_anti")
+    )
+    partners = product_recommendations(cooccurrence_matrix(user_product_pairs(train)))
+    suggested = (
+        user_recommendations(train, partners, k).select(F.lit("copurchase").alias("method"), "user_id", "rank", "product_id")
+        .unionByName(popular_suggestions(train, k).withColumn("method", F.lit("popular")))
+    )
+    first_hits = suggested.join(new, ["user_id", "product_id"]).groupBy("method", "user_id").agg(
+        F.min("rank").alias("rank"))
+    hits = first_hits.groupBy("method", "rank").agg(F.count(F.lit(1)).alias("n"))
+    rows = lines.sparkSession.createDataFrame(
+        [(method, rank) for method in ("copurchase", "popular") for rank in range(1, k + 1)], "method string, rank int")
+    users = new.select(F.count_distinct("user_id")).scalar()
+    upto = Window.partitionBy("method").orderBy("rank")
+    return (
+        rows.join(hits, ["method", "rank"], "left")
+        .select("method", F.col("rank").alias("k"), users.alias("users"),
+                F.coalesce(F.sum("n").over(upto), F.lit(0)).cast("bigint").alias("hits"))
+        .withColumn("hit_rate", F.try_divide("hits", "users"))
+    )
+
+
+RECOMMENDATION_BACKTEST_SQL = f"""
+WITH all_lines AS ({COMPLETE_LINES_SQL}),
+train AS (SELECT * FROM all_lines WHERE "timestamp" < TIMESTAMP '2024-12-01'),
+owned AS (SELECT DISTINCT user_id, product_id FROM train),
+fresh AS (SELECT DISTINCT user_id, product_id FROM all_lines
+          WHERE "timestamp" >= TIMESTAMP '2024-12-01' AND "timestamp" < TIMESTAMP '2025-01-01'
+            AND user_id IN (SELECT user_id FROM train)
+            AND (user_id, product_id) NOT IN (SELECT (user_id, product_id) FROM owned)),
+sold AS (SELECT product_id, count(*) AS n FROM train GROUP BY 1),
+popular AS (
+  SELECT user_id, product_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, product_id) AS rank
+  FROM (SELECT DISTINCT user_id FROM fresh) CROSS JOIN sold
+  WHERE (user_id, product_id) NOT IN (SELECT (user_id, product_id) FROM owned)),
+suggested AS (
+  SELECT 'popular' AS method, * FROM popular WHERE rank <= 5 UNION ALL
+  SELECT 'copurchase', user_id, product_id, rank
+  FROM ({USER_RECOMMENDATIONS_SQL.replace("FROM order_lines", """FROM (SELECT * FROM order_lines WHERE "timestamp" < TIMESTAMP '2024-12-01')""")})),
+hits AS (SELECT method, user_id, min(rank) AS rank FROM suggested JOIN fresh USING (user_id, product_id) GROUP BY 1, 2),
+u AS (SELECT count(DISTINCT user_id) AS users FROM fresh)
+SELECT m.method, CAST(k AS INTEGER) AS k, users, count(h.user_id) AS hits, count(h.user_id) / nullif(users, 0) AS hit_rate
+FROM (VALUES ('copurchase'), ('popular')) m(method) CROSS JOIN range(1, 6) r(k) CROSS JOIN u
+LEFT JOIN hits h ON h.method = m.method AND h.rank <= k
+GROUP BY 1, 2, 3
+"""

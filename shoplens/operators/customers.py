@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.text import folded, trimmed
+from shoplens.operators.components import components
+from shoplens.operators.segments import USER_VALUE_TIERS_SQL
+
 from shoplens.functions.calendar import month_number, month_start
 
 USER_FIRST_LAST_PURCHASE_SQL = """
@@ -97,3 +101,69 @@ def signup_cohort_retention(users: DataFrame, order_lines: DataFrame) -> DataFra
         .select("cohort_month", "months_since", "cohort_size", "active_users",
                 (F.col("active_users") / F.col("cohort_size")).alias("retention"))
     )
+
+
+def merged_accounts(users: DataFrame) -> DataFrame:
+    """The person behind each account: accounts that share an e-mail address or phone number, in chains of any length.
+
+    Addresses are compared without outer spaces and case, phones by their
+    digits. ``person_id`` is the person's lowest user_id. Each contact links its
+    accounts to the lowest of them, so a contact that many share adds one link
+    per account.
+    """
+    contacts = users.select("user_id", F.explode(F.array(
+        F.concat(F.lit("e"), F.nullif(folded(trimmed("email")), F.lit(""))),
+        F.concat(F.lit("p"), F.nullif(F.regexp_replace("phone", "[^0-9]", ""), F.lit(""))),
+    )).alias("contact")).where("contact IS NOT NULL")
+    shared = contacts.groupBy("contact").agg(F.min("user_id").alias("lowest"), F.max("user_id").alias("highest")) \
+        .where("lowest < highest")
+    persons = components(contacts.join(shared, "contact").select("user_id", "lowest"))
+    sizes = persons.groupBy("component").agg(F.count(F.lit(1)).alias("accounts"))
+    linked = persons.join(sizes, "component").select(F.col("node").alias("user_id"), "component", "accounts")
+    return users.select("user_id").join(linked, "user_id", "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("person_id"),
+        F.coalesce("accounts", F.lit(1)).cast("bigint").alias("accounts"))
+
+
+def credit_persons(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The purchase lines with each account's id replaced by its person's; other ids stay."""
+    moved = accounts.where("person_id <> user_id").select("user_id", "person_id")
+    return order_lines.join(moved, "user_id", "left").withColumn(
+        "user_id", F.coalesce("person_id", "user_id")).select(order_lines.columns)
+
+
+def anonymized_release(users: DataFrame, tiers: DataFrame, k: int = 10) -> DataFrame:
+    """City, birth decade, signup year and value tier of the accounts, every combination of the first three on ``k`` rows or more.
+
+    Accounts with a rarer combination first lose city and decade; those that are
+    still among fewer than ``k`` are left out. Rare combinations are looked up,
+    not frequent ones, so no large group of accounts meets in a join.
+    """
+    traits = ["city", "birth_decade", "signup_year"]
+    rows = users.select(
+        "user_id", "city", (F.floor(F.col("birth_year") / 10) * 10).cast("int").alias("birth_decade"),
+        F.year("signup_ts").alias("signup_year"),
+    ).join(tiers.select("user_id", "user_segment"), "user_id", "left").drop("user_id")
+
+    def mark_rare(df: DataFrame) -> DataFrame:
+        rare = df.groupBy(traits).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < k).select(
+            *[F.col(t).alias(f"rare_{t}") for t in traits], F.lit(True).alias("rare"))
+        same = [F.col(t).eqNullSafe(F.col(f"rare_{t}")) for t in traits]
+        return df.join(rare, same, "left").select(*df.columns, F.col("rare").isNotNull().alias("rare"))
+
+    blurred = mark_rare(rows).select(
+        F.when(~F.col("rare"), F.col("city")).alias("city"),
+        F.when(~F.col("rare"), F.col("birth_decade")).alias("birth_decade"), "signup_year", "user_segment")
+    return mark_rare(blurred).where("NOT rare").drop("rare")
+
+
+ANONYMIZED_RELEASE_SQL = f"""
+WITH tiers AS ({USER_VALUE_TIERS_SQL}),
+a AS (SELECT city, CAST(floor(birth_year / 10) * 10 AS INTEGER) AS birth_decade,
+             CAST(year(signup_ts) AS INTEGER) AS signup_year, user_segment
+      FROM shop_users LEFT JOIN tiers USING (user_id)),
+n AS (SELECT *, count(*) OVER (PARTITION BY city, birth_decade, signup_year) AS n FROM a),
+b AS (SELECT CASE WHEN n >= 10 THEN city END AS city, CASE WHEN n >= 10 THEN birth_decade END AS birth_decade,
+             signup_year, user_segment FROM n)
+SELECT * FROM b QUALIFY count(*) OVER (PARTITION BY city, birth_decade, signup_year) >= 10
+"""

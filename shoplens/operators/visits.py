@@ -164,3 +164,81 @@ def cart_abandonment(sessions: DataFrame) -> DataFrame:
              F.count_if(F.col("purchases") == 0).alias("abandoned"))
         .withColumn("abandonment_rate", F.col("abandoned") / F.col("cart_sessions"))
     )
+
+
+_FIRST_COPIES_SQL = """
+SELECT * FROM site_visits QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+"""
+
+SESSION_CONVERSION_SQL = f"""
+WITH s AS (SELECT session_id, bool_or(event_type = 'purchase') AS bought,
+                  first(device ORDER BY event_ts, event_id) FILTER (WHERE device IS NOT NULL) AS device
+           FROM ({_FIRST_COPIES_SQL}) GROUP BY session_id)
+SELECT device, count(*) AS sessions, count(*) FILTER (WHERE bought) AS converted,
+       count(*) FILTER (WHERE bought) / count(*) AS conversion_rate
+FROM s GROUP BY device
+"""
+
+
+def session_conversion(visits: DataFrame) -> DataFrame:
+    """Sessions per device, and the share of them with a purchase.
+
+    A session counts under the device of its first event that names one.
+    """
+    named = F.when(F.col("device").isNotNull(), F.struct("event_ts", "event_id"))
+    sessions = earliest_copies(visits).groupBy("session_id").agg(
+        F.min_by("device", named).alias("device"), _reached("purchase").alias("bought"))
+    return (
+        sessions.groupBy("device")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("bought").cast("bigint").alias("converted"))
+        .withColumn("conversion_rate", F.col("converted") / F.col("sessions"))
+    )
+
+
+CAMPAIGN_ATTRIBUTION_SQL = rf"""
+WITH e AS (
+  SELECT *, CASE WHEN user_id IS NOT NULL THEN 'u:' || CAST(user_id AS VARCHAR) ELSE 's:' || session_id END AS v,
+         nullif(regexp_extract(page_url, '^[^?#]*\?(?:[^#]*?&)??utm_source=([^&#]+)', 1), '') AS source
+  FROM ({_FIRST_COPIES_SQL})),
+p AS (
+  SELECT p.event_id, p.event_ts, p.amount, last(t.source ORDER BY t.event_ts, t.event_id) AS source
+  FROM e p LEFT JOIN e t ON t.v = p.v AND t.source IS NOT NULL AND t.event_ts <= p.event_ts
+                        AND t.event_ts > p.event_ts - INTERVAL 7 DAYS
+  WHERE p.event_type = 'purchase' GROUP BY ALL)
+SELECT CAST(event_ts AS DATE) AS day, source, count(*) AS purchases, sum(amount) AS amount FROM p GROUP BY 1, 2
+"""
+
+SOURCE_PARAMETER = r"^[^?#]*\?(?:[^#]*?&)??utm_source=([^&#]+)"
+
+
+def campaign_attribution(visits: DataFrame, within_days: int = 7) -> DataFrame:
+    """Purchases and their amounts per day and advertising source.
+
+    A purchase is credited to the last campaign link that its visitor used less
+    than ``within_days`` before it; without one its source is NULL. Links are
+    looked up within the purchase's hour, and before it among the last links of
+    earlier hours, so a visitor with very many events is spread over tasks.
+    """
+    events = earliest_copies(visits).select(
+        visitor_key().alias("visitor"), F.floor(wallclock_seconds("event_ts") / 3600).alias("hour"),
+        "event_ts", "event_id", "amount", (F.col("event_type") == "purchase").alias("bought"),
+        F.nullif(F.regexp_extract("page_url", SOURCE_PARAMETER, 1), F.lit("")).alias("source"),
+    ).where("bought OR source IS NOT NULL")
+    link = F.when(F.col("source").isNotNull(), F.struct("event_ts", "event_id", "source"))
+    hour_order = Window.partitionBy("visitor").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        events.groupBy("visitor", "hour").agg(F.max(link).alias("last_link"))
+        .select("visitor", "hour", F.max("last_link").over(hour_order).alias("earlier_link"))
+    )
+    up_to_now = Window.partitionBy("visitor", "hour").orderBy("event_ts").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    credited = (
+        events.withColumn("link", F.max(link).over(up_to_now)).where("bought")
+        .join(earlier, ["visitor", "hour"])
+        .withColumn("link", F.coalesce("link", "earlier_link"))
+    )
+    age = wallclock_micros("event_ts") - wallclock_micros("link.event_ts")
+    return credited.groupBy(
+        F.to_date("event_ts").alias("day"),
+        F.when(age < within_days * 86_400_000_000, F.col("link.source")).alias("source"),
+    ).agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount"))

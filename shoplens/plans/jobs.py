@@ -8,10 +8,12 @@ every derived report sees exactly the rows the job wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import cleaning, copurchase, sales, segments
+from shoplens.operators import cleaning, copurchase, customers, sales, segments, visits
 from shoplens.operators import landing as landing_ops
 from shoplens.plans.workspace import run_dir
 from shoplens.sources import files, tables
@@ -101,6 +103,26 @@ def category_mix_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.category_mix_by_tier(lines, _tiers(spark, tables_dir))
 
 
+def anonymized_customer_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.anonymized_release(tables.shop_users(spark, tables_dir), _tiers(spark, tables_dir))
+
+
+# --- accounts of one person -------------------------------------------------------------
+
+
+def run_merge_accounts(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the person of every account, and the purchase lines credited to persons."""
+    paths = {"accounts": f"{out_dir}/accounts", "order_lines": f"{out_dir}/order_lines"}
+    files.write_parquet(customers.merged_accounts(tables.shop_users(spark, tables_dir)), paths["accounts"])
+    accounts = spark.read.parquet(paths["accounts"])
+    files.write_parquet(customers.credit_persons(tables.order_lines(spark, tables_dir), accounts), paths["order_lines"])
+    return paths
+
+
+def merge_duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(run_merge_accounts(spark, tables_dir, run_dir(spark, "merge_accounts"))["accounts"])
+
+
 # --- the batch sales report -------------------------------------------------------------
 
 # Revenue per month and category over the cleaned raw drop (DuckDB, over landing_lines).
@@ -162,3 +184,53 @@ def sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "sales_report_job")
     run_sales_report_job(spark, tables.table_path(tables_dir, "landing_lines"), out)
     return sales_report(spark.read.parquet(f"{out}/cleaned_sales"))
+
+
+# --- the insights report ----------------------------------------------------------------
+
+
+def insights(lines: DataFrame, order_lines: DataFrame, site_visits: DataFrame) -> DataFrame:
+    """The shop's headline figures as ``(section, item, metric, value)``.
+
+    lines: complete purchase lines; order_lines: all of them. A share whose
+    total is 0 is NULL.
+    """
+    def figures(df: DataFrame, section: str, item: str | None, **metrics) -> DataFrame:
+        cells = [F.struct(F.lit(name).alias("metric"), F.col(column).cast("double").alias("value"))
+                 for name, column in metrics.items()]
+        place = F.col(item) if item else F.lit("all")
+        return df.select(F.lit(section).alias("section"), place.alias("item"), F.inline(F.array(*cells)))
+
+    kpis = sales.sales_kpis(lines)
+    tiers = segments.tier_summary(segments.user_value_tiers(sales.user_purchase_summary(lines)), lines)
+    conversion = visits.session_conversion(site_visits).agg(
+        F.try_divide(F.sum("converted"), F.sum("sessions")).alias("rate"))
+    bought = F.col("purchases")
+    times = sales.peak_purchase_times(order_lines).agg(*[
+        F.try_divide(F.coalesce(F.sum(F.when(F.col(when), bought)), F.lit(0)), F.sum(bought)).alias(when)
+        for when in ("is_weekend", "is_evening")])
+    parts = [
+        figures(kpis, "sales", None, total_sales="total_sales"),
+        figures(sales.category_revenue_share(lines), "sales", "category", revenue_share="share"),
+        figures(tiers, "segments", "user_segment", user_share="user_share", avg_spent="avg_spent",
+                orders_per_year="orders_per_year"),
+        figures(kpis, "behaviour", None, revenue_per_order="revenue_per_order"),
+        figures(conversion, "behaviour", None, conversion_rate="rate"),
+        figures(times, "behaviour", None, weekend_share="is_weekend", evening_share="is_evening"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_insights_report(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the figures as a table and as one CSV file for readers."""
+    order_lines = tables.order_lines(spark, tables_dir)
+    paths = {"figures": f"{out_dir}/figures", "report": f"{out_dir}/insights.csv"}
+    files.write_parquet(insights(cleaning.complete_lines(order_lines), order_lines,
+                                 tables.site_visits(spark, tables_dir)), paths["figures"])
+    report = spark.read.parquet(paths["figures"]).orderBy("section", "metric", "item")
+    files.write_single_csv(report, paths["report"])
+    return paths
+
+
+def insights_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(run_insights_report(spark, tables_dir, run_dir(spark, "insights_report"))["figures"])

@@ -251,6 +251,22 @@ def landing_backdated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_ops.landing_backdated_sales(accepted)
 
 
+def category_canonical_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.category_canonical_revenue(_complete(spark, tables_dir), tables.catalog_products(spark, tables_dir))
+
+
+def session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.session_conversion(tables.site_visits(spark, tables_dir))
+
+
+def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.campaign_attribution(tables.site_visits(spark, tables_dir))
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return copurchase.recommendation_backtest(_complete(spark, tables_dir))
+
+
 # --- forecasting ------------------------------------------------------------------------
 
 def forecast_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
