@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (
-    approx, catalog, cleaning, copurchase, customers, forecast, sales, timeseries, visits,
+    approx, catalog, cleaning, copurchase, customers, forecast, repurchase, sales, timeseries, visits,
 )
 from shoplens.operators import landing as landing_ops
 from shoplens.sources import tables
@@ -281,6 +281,10 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_backtest(dense_monthly_series(spark, tables_dir))
 
 
+def repurchase_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repurchase.repurchase_scores(_complete(spark, tables_dir))
+
+
 # --- privacy ----------------------------------------------------------------------------
 
 SALT = "shop-salt-1"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import approx, cleaning, copurchase, itemsets, privacy, sales, segments
-from shoplens.plans import ingest, reports
+from shoplens.plans import ingest, jobs, reports
 from shoplens.sources import tables
 
 LINE_SCHEMA = ("order_id bigint, user_id bigint, product_id bigint, quantity int, price double, "
@@ -254,3 +254,69 @@ def test_three_feature_clusters_satisfy_kmeans_laws(spark, sf001):
     assert (np.argmin(((x[:, None, :] - means[None]) ** 2).sum(-1), 1) == labels).all()
     cost = sum(((x[labels == i] - means[i]) ** 2).sum() for i in range(4))
     assert cost <= 1.02 * _numpy_kmeans_best(x, 4)
+
+
+def test_buyer_of_many_products_is_spread_over_tasks(spark):
+    """One buyer holds most products: pairs are those of a single join, made in many tasks."""
+    rows = [(1, p, "2024-01-01") for p in range(300) for _ in range(1 + p % 3)] + [(2, p, "2024-01-01") for p in range(5)]
+    lines = spark.createDataFrame(rows, "user_id long, product_id long, day string")
+    pairs = copurchase.user_product_pairs(lines, share=20)
+    got = {(r.user_id, r.product_a, r.product_b): r.pair_count for r in pairs.collect()}
+    n = {1: {p: 1 + p % 3 for p in range(300)}, 2: dict.fromkeys(range(5), 1)}
+    want = {(u, a, b): n[u][a] * n[u][b] if a < b else n[u][a] * (n[u][a] - 1) // 2
+            for u in n for a in n[u] for b in n[u] if a < b or (a == b and n[u][a] > 1)}
+    assert got == want
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = copurchase.user_product_pairs(lines, share=20).where("user_id = 1").groupBy(
+            F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(tasks) > 4 and max(r["count"] for r in tasks) < len(want) / 2
+
+
+def test_cluster_reports_follow_the_written_clusters(spark, sf001, scratch):
+    paths = jobs.run_user_cluster_job(spark, sf001, scratch)
+    clusters = spark.read.parquet(paths["clusters"]).where("cluster IS NOT NULL").toPandas()
+    metrics = segments.CLUSTER_METRICS
+    means = clusters.groupby("cluster")[metrics].mean()
+    profile = spark.read.parquet(paths["cluster_profile"]).toPandas().set_index("cluster").sort_index()
+    assert len(profile) == 4
+    found = [c for c in profile.columns if any(m in c for m in metrics)]
+    assert len(found) == len(metrics)
+    np.testing.assert_allclose(profile[found].to_numpy(float), means.to_numpy(float), rtol=1e-9)
+    scatter = segments.segment_scatter(spark.read.parquet(paths["clusters"]), spend_bin=500.0).toPandas()
+    assert scatter["users"].sum() == len(clusters)
+    assert (scatter.groupby("cluster")["users"].sum() == clusters.groupby("cluster").size()).all()
+
+
+def test_sales_report_files_hold_their_reports(spark, sf001, scratch):
+    """All files of the report, written twice into one folder, read back as what they report."""
+    landing = tables.table_path(sf001, "landing_lines")
+    jobs.run_sales_report_job(spark, landing, scratch)
+    paths = jobs.run_sales_report_job(spark, landing, scratch)
+    cleaned = spark.read.parquet(f"{scratch}/cleaned_sales")
+    complete = cleaning.complete_lines(cleaned)
+    summary = sales.user_purchase_summary(complete)
+    want = {
+        "monthly_category_sales": jobs.sales_report(cleaned), "top_categories": sales.top_categories(complete),
+        "user_purchase_summary": summary, "user_segmentation": segments.user_value_tiers(summary),
+    }
+    for name, report in want.items():
+        got = spark.read.csv(paths[name], schema=report.schema, header=name == "user_segmentation",
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        assert sorted(map(str, got.collect())) == sorted(map(str, report.collect())), name
+    pairs = spark.read.parquet(paths["user_product_pairs"])
+    assert pairs.count() == copurchase.user_product_pairs(complete).count() > 0
+
+
+def test_period_query_reads_one_folder_of_few_files(spark, sf001, scratch):
+    lines = tables.order_lines(spark, sf001).repartition(16)
+    ingest.write_partitioned_sales(lines, f"{scratch}/sales")
+    period = ingest.read_sales_period(spark, f"{scratch}/sales", 2024, 11)
+    plan = period._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    read = {r[0] for r in period.select(F.input_file_name()).distinct().collect()}
+    assert len(read) == 1 and all("/year=2024/month=11/" in f for f in read)
