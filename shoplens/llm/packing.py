@@ -101,7 +101,7 @@ def _pack_task(batches: Iterator[pa.RecordBatch], tokenizer_dir: str, window: in
 
     def packed(rows: list, texts: list[str]) -> pa.RecordBatch:
         nonlocal at
-        ids = [np.append(x, np.uint16(end_id)) for x in encode(texts)]
+        ids = [np.append(encode(text), np.uint16(end_id)) for text in texts]
         out: dict[str, list] = {name: [] for name in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")}
         for k in filling_order(ids, window - at % window, window):
             raw, start, total = ids[k].astype("<u4").tobytes(), 0, len(ids[k])

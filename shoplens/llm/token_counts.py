@@ -106,7 +106,8 @@ def replaced(text: str, start: int, end: int, edits: list[tuple[int, int, str]])
 
 
 def _counted(tokenizer_dir: str, texts: list[str]) -> list[int]:
-    return [len(ids) for ids in encoder(tokenizer_dir).encode(texts)]
+    encode = encoder(tokenizer_dir).encode
+    return [len(encode(text)) for text in texts]
 
 
 def _build_task(batches: Iterator[pa.RecordBatch], tokenizer_dir: str) -> Iterator[pa.RecordBatch]:

@@ -1,19 +1,10 @@
-"""Byte-level BPE token ids for whole batches of texts.
-
-A byte-level BPE vocabulary encodes each pre-token (a word with its leading
-space, a number, a run of punctuation, white space) on its own. The pre-tokens
-of a batch are found with array operations, and each distinct one is encoded
-once and remembered, so a task pays for the merges of a word only the first
-time it meets it. The ids equal those of the ``tokenizers`` library for the same
-vocabulary; texts with characters outside the common alphabets go through that
-library directly.
-"""
+"""Byte-level BPE token ids of texts."""
 
 from __future__ import annotations
 
 import base64
 import os
-import unicodedata
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,194 +13,35 @@ import numpy as np
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F]
-OTHER, LETTER, NUMBER, SPACE, UNSURE = range(5)
-TABLE_END = 0x2070
-LONGEST = 64
-SLOT_BITS = 20
-POOL_LIMIT = 8_000_000
-BATCH_CHARS = 250_000
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _classes() -> np.ndarray:
-    kinds = np.full(1 << 16, UNSURE, np.uint8)
-    for code in range(TABLE_END):
-        category = unicodedata.category(chr(code))
-        kinds[code] = {"L": LETTER, "N": NUMBER}.get(category[0], OTHER)
-        if category == "Cn":
-            kinds[code] = UNSURE
-    kinds[WHITE_SPACE] = SPACE
-    return kinds
-
-
-def pretoken_starts(codes: np.ndarray, kinds: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Positions at which pre-tokens begin in texts laid end to end.
-
-    codes: code points; kinds: their classes; text_starts: first position of
-    each non-empty text.
-    """
-    n = len(codes)
-    first = np.zeros(n + 3, bool)
-    first[text_starts] = True
-    first[n:] = True
-    start = first.copy()
-    start[1:n] |= kinds[1:] != kinds[:-1]
-    # The last white space before a word stands apart from the run before it; a blank joins the word.
-    before_word = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~first[1:n])
-    start[before_word] = True
-    start[before_word[codes[before_word] == 32] + 1] = False
-    # English contractions: an apostrophe that begins a pre-token takes the letters after it.
-    quote = np.flatnonzero(codes == 39)
-    quote = quote[start[quote] & ~first[quote + 1]]
-    if len(quote):
-        padded = np.concatenate([codes[:n], np.zeros(3, codes.dtype)])
-        one, two = padded[quote + 1], np.where(first[quote + 2], 0, padded[quote + 2])
-        short = np.isin(one, [ord(c) for c in "stmd"])
-        long = ((one == ord("r")) | (one == ord("v"))) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
-        start[quote[short | long] + 1] = False
-        start[quote[short] + 2] = True
-        start[quote[long] + 3] = True
-    return np.flatnonzero(start[:n])
-
+# tiktoken's pattern matching runs out of stack on very long white space.
+LONG_SPACE = re.compile(r"\s{1000}")
 
-def pretoken_keys(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each pre-token of up to LONGEST characters, read four characters at a time."""
-    padded = np.concatenate([codes, np.zeros(4, np.uint16)])
-    fours = np.ndarray(len(codes), "<u8", padded, strides=(2,))
-    keys = sizes.astype(np.uint64)
-    which, at, left = slice(None), starts, sizes
-    for _ in range(LONGEST // 4):
-        unused = (np.maximum(4 - left, 0) * 16).astype(np.uint64)
-        mixed = (keys[which] ^ (fours[at] << unused)) * MIX
-        keys[which] = mixed ^ (mixed >> np.uint64(29))
-        more = np.flatnonzero(left > 4)
-        if not len(more):
-            break
-        which = more if isinstance(which, slice) else which[more]
-        at, left = at[more] + 4, left[more] - 4
-    return keys * MIX
 
-
-class BatchEncoder:
-    """Encodes lists of texts; remembers the pre-tokens it has met.
+class Encoder:
+    """Encodes texts with tiktoken, and those it can't take with the slower tokenizers library.
 
     tokenizer_dir: folder that holds the vocabulary as ``byte_bpe_50k.json`` and,
-    as ranks, ``byte_bpe_50k.tiktoken``.
+    as ranks, ``byte_bpe_50k.tiktoken``. Both give the same ids. Strings of special
+    tokens count as ordinary text.
     """
 
     def __init__(self, tokenizer_dir: str):
         import tiktoken
         from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-        self.whole.encode_special_tokens = True
+        self.any_text = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+        self.any_text.encode_special_tokens = True
         with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.pieces = tiktoken.Encoding("pieces", pat_str=r"[^\x00]+|\x00", mergeable_ranks=ranks, special_tokens={})
-        self.divider = ranks[b"\0"]
-        self.kinds = _classes()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = np.zeros(1 << SLOT_BITS, np.uint64)
-        self.known_at = np.zeros(1 << SLOT_BITS, np.int32)
-        self.known_count = np.zeros(1 << SLOT_BITS, np.int32)
-        self.pool = np.zeros(1 << 20, np.uint16)
-        self.pooled = 0
-
-    def _add(self, ids: np.ndarray) -> int:
-        at, end = self.pooled, self.pooled + len(ids)
-        if end > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros(max(len(self.pool), len(ids)), np.uint16)])
-        self.pool[at:end] = ids
-        self.pooled = end
-        return at
-
-    def _learn(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode pre-tokens; where their ids begin in the pool, and how many there are."""
-        if any("\0" in s for s in strings):
-            each = [self.pieces._core_bpe.encode_single_piece(s.encode()) for s in strings]
-            counts = np.array([len(x) for x in each], np.int64)
-            at = self._add(np.array([i for x in each for i in x], np.uint16))
-        else:
-            ids = np.asarray(self.pieces.encode_to_numpy("\0".join(strings) + "\0", disallowed_special=()))
-            ends = np.flatnonzero(ids == self.divider)
-            counts = np.diff(ends, prepend=-1) - 1
-            at = self._add(ids[ids != self.divider].astype(np.uint16))
-        return at + np.cumsum(counts) - counts, counts
-
-    def _segments(self, texts: list[str], codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of texts laid end to end: pre-token starts, and place and number of their ids in the pool."""
-        if self.pooled > POOL_LIMIT:
-            self._forget()
-        joined = "".join(texts)
-        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        starts = pretoken_starts(codes, kinds, (np.cumsum(lengths) - lengths)[lengths > 0])
-        sizes = np.diff(starts, append=len(codes))
-        keys = pretoken_keys(codes, starts, sizes)
-        slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        at, counts = self.known_at[slots], self.known_count[slots]
-        new = np.flatnonzero((self.known[slots] != keys) | (counts == 0) | (sizes > LONGEST))
-        if len(new):
-            marks = keys[new]
-            far = sizes[new] > LONGEST
-            marks[far] = np.arange(far.sum())
-            _, one, back = np.unique(marks, return_index=True, return_inverse=True)
-            which = new[one]
-            got_at, got = self._learn([joined[a:b] for a, b in zip(starts[which].tolist(), (starts[which] + sizes[which]).tolist())])
-            at[new], counts[new] = got_at[back], got[back]
-            near = which[sizes[which] <= LONGEST]
-            self.known[slots[near]] = keys[near]
-            self.known_at[slots[near]], self.known_count[slots[near]] = at[near], counts[near]
-            # Two new pre-tokens can meet in one slot: the last one written keeps it whole.
-            kept = self.known[slots[near]] == keys[near]
-            self.known_at[slots[near[kept]]], self.known_count[slots[near[kept]]] = at[near[kept]], counts[near[kept]]
-        return starts, at, counts
-
-    def _classified(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, bool]:
-        """Code units of texts laid end to end, their classes, and whether all Unicode versions agree on them."""
-        codes = np.frombuffer("".join(texts).encode("utf-16-le"), np.uint16)
-        kinds = self.kinds[codes]
-        return codes, kinds, not (kinds == UNSURE).any()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, as uint16 arrays."""
-        out: list[np.ndarray] = [np.zeros(0, np.uint16)] * len(texts)
-        batch: list[int] = []
-        size = 0
-        for k, text in enumerate(texts):
-            if text:
-                batch.append(k)
-                size += len(text)
-            if batch and (size >= BATCH_CHARS or k == len(texts) - 1):
-                self._encode_into(out, texts, batch)
-                batch, size = [], 0
-        if batch:
-            self._encode_into(out, texts, batch)
-        return out
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def _encode_into(self, out: list[np.ndarray], texts: list[str], batch: list[int]) -> None:
-        own = [texts[k] for k in batch]
-        codes, kinds, plain = self._classified(own)
-        if not plain:
-            if len(batch) > 1:
-                half = len(batch) // 2
-                self._encode_into(out, texts, batch[:half])
-                self._encode_into(out, texts, batch[half:])
-            else:
-                out[batch[0]] = np.array(self.whole.encode(own[0], add_special_tokens=False).ids, np.uint16)
-            return
-        starts, at, counts = self._segments(own, codes, kinds)
-        ends = np.cumsum(counts)
-        ids = self.pool[np.repeat(at - ends + counts, counts) + np.arange(ends[-1])]
-        text_ends = np.cumsum([len(t) for t in own])
-        cuts = ends[np.searchsorted(starts, text_ends) - 1]
-        for k, part in zip(batch, np.split(ids, cuts[:-1])):
-            out[k] = part
+    def encode(self, text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(self.any_text.encode(text, add_special_tokens=False).ids, np.uint16)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.uint16)
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer_dir: str) -> BatchEncoder:
+def encoder(tokenizer_dir: str) -> Encoder:
     """The encoder of this worker process."""
-    return BatchEncoder(tokenizer_dir)
+    return Encoder(tokenizer_dir)

@@ -16,7 +16,7 @@ WORDS = st.text(st.sampled_from("ab's  \n1.é"), max_size=60)
 
 
 def whole_count(text):
-    return len(encoder(FOLDER).whole.encode(text, add_special_tokens=False).ids)
+    return len(encoder(FOLDER).any_text.encode(text, add_special_tokens=False).ids)
 
 
 @settings(max_examples=200, deadline=None)

@@ -1,8 +1,7 @@
-"""Batch encoding gives the ids of the tokenizers library."""
+"""Encoding gives the ids of the tokenizers library."""
 
 import os
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,16 +20,15 @@ def library():
 
 
 def same(library, texts):
-    got = encoder(FOLDER).encode(texts)
-    for text, ids in zip(texts, got):
-        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text[:200])
+    for text in texts:
+        assert encoder(FOLDER).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text[:200])
 
 
 def test_written_cases(library):
     same(library, [
         "", " ", "  ", "a", " a", "  a", "\n\na b", "it's they're we've I'm he'll I'd 'so 'sofa ''s !'s", "x'", "'", "'s",
         "l'été 's\n's  's", "12ab 3.5  €5  x", "tab\tx \t y\r\n\r\n", "<|endoftext|>", "a\0b \0", "日本語 text", "word" * 50,
-        "word" * 50, "é" * 500, "end  ", "a'r a're a'l a'll", "😀 ok", "x y  z",
+        "word" * 50, "é" * 500, " \n" * 100_000, f"a{' ' * 999}b{' ' * 1001}c", "a" * 100_000, "end  ", "a'r a're a'l a'll", "😀 ok", "x y  z",
     ])
 
 
@@ -40,6 +38,5 @@ def test_generated_texts(library, texts):
     same(library, texts)
 
 
-def test_table_range(library):
-    rng = np.random.default_rng(3)
-    same(library, ["".join(map(chr, rng.integers(1, 0x2100, 30))) for _ in range(400)])
+def test_all_alphabets(library):
+    same(library, [f"a{chr(c)}b 1{chr(c)}2 {chr(c)}." for c in range(0, 0x30000, 7) if not 0xD800 <= c < 0xE000])
