@@ -9,6 +9,7 @@ verified by aligning the passage within the band.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import documents, table
+from shoplens.plans.workspace import saved
 
 Q = 12
 EDITS_PER_CHAR = 0.05
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
-BENCHMARK_BYTES = 64_000_000
+BENCHMARK_BYTES = 16_000_000
 SEPARATOR = b"\n"
 BATCH_BYTES = 1_000_000
 
@@ -72,7 +74,7 @@ def edits_within(passage: bytes, region: bytes, most: int) -> tuple[int, int, in
 
 
 class Benchmark:
-    """The q-grams of all passages, ready to be looked up."""
+    """The q-grams of passages, ready to be looked up."""
 
     def __init__(self, passages: list[tuple[int, str]]):
         kept = [(item, plain(text or "")) for item, text in passages]
@@ -86,8 +88,8 @@ class Benchmark:
         joined = np.concatenate([*codes, np.zeros(0, np.uint64)])
         order = np.argsort(joined, kind="stable")
         self.codes = joined[order]
-        self.passage = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
-        self.place = np.concatenate([*(np.arange(len(c)) for c in codes), np.zeros(0, np.int64)])[order]
+        self.passage = np.repeat(np.arange(len(codes), dtype=np.int32), [len(c) for c in codes])[order]
+        self.place = np.concatenate([*(np.arange(len(c), dtype=np.int32) for c in codes), np.zeros(0, np.int32)])[order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.codes >> np.uint64(64 - FILTER_BITS)] = True
 
@@ -123,6 +125,7 @@ class Benchmark:
         return out
 
 
+LEAKS = "array<struct<item_id: bigint, edits: int, start: int, end: int>>"
 FOUND = pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -155,29 +158,35 @@ def _scan_task(batches: Iterator[pa.RecordBatch], benchmark) -> Iterator[pa.Reco
                 size += len(texts[len(found) + n])
                 n += 1
             found += scan(texts[len(found) : len(found) + n])
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(FOUND))], names=[*batch.schema.names, "leaks"])
+        leaks = [[*before, *new] for before, new in zip(batch.column("leaks").to_pylist(), found)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(leaks, pa.list_(FOUND))], names=batch.schema.names)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, bytes_at_once: int = BENCHMARK_BYTES) -> DataFrame:
     """Add column ``leaks``: the benchmark passages each document holds, with edits, start and end in characters.
 
     docs: ``text`` and any other columns, which stay; a column named ``leaks`` is
     replaced. benchmark: ``item_id`` and ``text``. Letters and digits are compared,
     in lower case; a passage may differ in one of 20 characters. Passages of fewer
     than 12 letters and digits say too little to be searched for; NULL and empty
-    texts hold none. Every task holds the whole benchmark, so one of over 64 MB is
-    refused: search for it in parts.
+    texts hold none.
+
+    Every task holds the passages it looks for. A benchmark of more than
+    ``bytes_at_once`` is split by a hash of its texts and searched for part by part.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search for at most {BENCHMARK_BYTES} at once")
-    rows = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct().collect()
-    known = docs.sparkSession.sparkContext.broadcast(Benchmark([(r.item_id, r.text) for r in rows]))
-    docs = docs.drop("leaks")
+    parts = size // bytes_at_once + 1
+    passages = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text is not null").distinct()
+    docs = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
     schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(
-        lambda batches: _scan_task(batches, known), f"{schema}, leaks array<struct<item_id: bigint, edits: int, start: int, end: int>>"
-    )
+    for part in range(parts):
+        if part:
+            # One part's tasks end before the next one's begin, so that no machine holds two parts.
+            docs = saved(docs, "benchmark-leaks")
+        rows = passages.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
+        known = docs.sparkSession.sparkContext.broadcast(Benchmark([(r.item_id, r.text) for r in rows]))
+        docs = docs.mapInArrow(partial(_scan_task, benchmark=known), schema)
+    return docs
 
 
 def corpus_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,8 @@ def test_edited_passages(spark):
     benchmark = spark.createDataFrame([*enumerate(passages), (77, None), (78, "short"), (0, passages[0])], "item_id long, text string")
     found = {r.doc_id: r for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string, leaks int"), benchmark).collect()}
     assert {k: [x.item_id for x in r.leaks] for k, r in found.items()} == want
+    in_parts = find_leaks(spark.createDataFrame(docs, "doc_id long, text string, leaks int"), benchmark, bytes_at_once=1000).collect()
+    assert {r.doc_id: sorted(r.leaks) for r in in_parts} == {k: sorted(r.leaks) for k, r in found.items()}
     assert find_leaks(spark.createDataFrame(docs, "doc_id long, text string, leaks int"), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
