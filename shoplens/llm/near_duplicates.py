@@ -25,7 +25,7 @@ from shoplens.llm.shingles import MIX, scrambled, shingle_sets
 from shoplens.operators.components import components
 from shoplens.plans.workspace import saved
 
-HALF_KEYS = 12
+HALF_KEYS = 16
 HASHES_EACH = 2
 STAR_ROUNDS = 2
 LIKENESS = 75
@@ -38,7 +38,7 @@ SEEDS = scrambled(np.arange(1, 2 * HALF_KEYS * HASHES_EACH + 1, dtype=np.uint64)
 def half_keys(shingles: np.ndarray) -> np.ndarray:
     """The half keys of a set: the first HALF_KEYS of one collection, then those of the other.
 
-    At a similarity of 0.75 a pair misses every table once in 10,000 times.
+    At a similarity of 0.75 a pair misses every table about 4 times in a million.
     """
     least = np.array([((shingles ^ seed) * MIX).min() for seed in SEEDS])
     keys = np.zeros(2 * HALF_KEYS, np.uint64)
