@@ -95,7 +95,7 @@ def base_spans(text: str, lower: str) -> list[tuple[int, int, str]]:
 
 
 def credential_spans(text: str, lower: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans of hard values after credential words that no known shape covers."""
+    """Spans of hard values after credential words that no known shape covers whole."""
     if not any(cue in lower for cue in CREDENTIAL_CUES):
         return []
     out = []
@@ -103,7 +103,7 @@ def credential_spans(text: str, lower: str, known: list[tuple[int, int, int]]) -
         value = m[1].rstrip("\"',;.)")
         start, end = m.start(1), m.start(1) + len(value)
         mixed = sum(bool(found.search(value)) for found, _ in ALPHABETS) >= 2 and any(c.isdigit() for c in value)
-        if mixed and not any(a < end and start < b for a, _, b in known) and guess_cost(value) >= HARD_TO_GUESS:
+        if mixed and not any(a <= start and end <= b for a, _, b in known) and guess_cost(value) >= HARD_TO_GUESS:
             out.append((start, 3, end))
     return out
 
