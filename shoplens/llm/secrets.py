@@ -24,10 +24,12 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 ASSIGN_CUES = ("passw", "secret", "token", "api")
 SHORTEST_VALUE = 6
 
-# Words that announce a credential besides those of ASSIGN, and the ways a value follows them.
+# Words that announce a credential besides those of ASSIGN, and the ways a value follows them. A value ends at white
+# space, at the quote that closes it, or where the next field of a list, address or program begins.
+WORDS = r"(?ai:password|passwd|passphrase|passcode|pwd|secret|token|api[_ -]?key|private[_ -]?key|credentials?|bearer)"
 CREDENTIAL = re.compile(
-    r"""(?ai:\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_ -]?key|private[_ -]?key|credentials?|bearer))["']?"""
-    r"""(?:\x20*(?::=|=>|[:=])\x20*|\x20(?ai:is)\x20|\x20)["']?([!-~]{8,128})"""
+    rf"""\b{WORDS}["']?(?:\x20*(?::=|=>|[:=])\x20*|\x20(?ai:is)\x20|\x20)(?!["']?{WORDS}["']?(?:[\s:=]|$))"""
+    r"""(?:"([!#-~]+)|'([!-&(-~]+)|((?:(?!["'](?:[\s,;:)}\]>]|$)|[&,;]["']?[A-Za-z_]{2,}["']?[=:({])[!-~])+))"""
 )
 CREDENTIAL_CUES = (*ASSIGN_CUES, "passph", "passc", "pwd", "private", "credential", "bearer")
 HARD_TO_GUESS = 12.0
@@ -44,6 +46,14 @@ COMMON_WORDS = (
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz", "qwertzuiop", "azertyuiop")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01]))?|(?:0?[1-9]|[12]\d|3[01])[-/._](?:0?[1-9]|1[0-2])[-/._](?:19|20)?\d\d")
 LEET = str.maketrans("@4301!$57", "aaeoiisst")
+# For each letter, those that often follow it in ordinary words.
+NEXT_LETTERS = (
+    "abcdefghiklmnprstuvwxyz babdeijlorstuy cacehiklorstuy dadefghijlmnorsuvwy eabcdefghijklmnopqrstuvwxyz "
+    "faefilorstuy gaeghilmnorstuy habdeilmnorstuwy iabcdefgklmnopqrstuvxz jaeiou kaehilnorsuy labcdefgiklmopstuvy "
+    "mabeimnopsuy nabcdefghijklmnopqrstuvwyz oabcdefghiklmnoprstuvwxy paehiloprstuy qu rabcdefghiklmnoprstuvwy "
+    "sabcefghiklmnopqrstuwy tabcefhilmnoprstuwy uabcdefgiklmnoprstx vaeio waehilnors xacehipt yacdeilmnoprst zaeioz"
+).split()
+LONGEST_WORD = 20
 ALPHABETS = ((re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[0-9]"), 10), (re.compile(r"[^A-Za-z0-9]"), 33))
 
 
@@ -53,6 +63,7 @@ def _walks() -> set[str]:
 
 
 WALKS = _walks()
+PAIRS = {row[0] + after for row in NEXT_LETTERS for after in row[1:]}
 RANKS = {word: rank for rank, word in reversed(list(enumerate(COMMON_WORDS, 1)))}
 LONGEST_PART = 14
 
@@ -63,6 +74,7 @@ def guess_cost(value: str) -> float:
     each = log10(sum(size for found, size in ALPHABETS if found.search(value)) or 1)
     plain, lower = value.lower().translate(LEET), value.lower()
     cost = [0.0] + [float("inf")] * len(value)
+    repeated = [0] * 5
     for end in range(1, len(value) + 1):
         cost[end] = cost[end - 1] + each
         for start in range(max(0, end - LONGEST_PART), end - 2):
@@ -76,9 +88,8 @@ def guess_cost(value: str) -> float:
             if least is not None:
                 cost[end] = min(cost[end], cost[start] + least + 0.3)
         for period in range(1, 5):
-            start = end - period
-            while start >= period and value[start - period : start] == value[end - period : end]:
-                start -= period
+            repeated[period] = repeated[period] + 1 if end > period and value[end - 1] == value[end - 1 - period] else 0
+            start = end - period * (1 + repeated[period] // period)
             if end - start > 2 * period or period == 1 and end - start > 2:
                 cost[end] = min(cost[end], cost[start] + period * each + log10(end - start) + 0.3)
     return cost[-1]
@@ -94,16 +105,26 @@ def base_spans(text: str, lower: str) -> list[tuple[int, int, str]]:
     return sorted(out + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def ordinary(value: str) -> bool:
+    """Whether a value reads like words of a text: letters that often follow each other, and few signs between them."""
+    words = re.findall("[a-z]+", value.lower())
+    letters = sum(map(len, words))
+    return 4 * (len(value) - letters) <= letters and all(
+        len(word) <= LONGEST_WORD and sum(word[k : k + 2] not in PAIRS for k in range(len(word) - 1)) <= len(word) // 8 for word in words
+    )
+
+
 def credential_spans(text: str, lower: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans of hard values after credential words that no known shape covers whole."""
+    """Spans of hard values after credential words, and of values that a known shape covers only in part."""
     if not any(cue in lower for cue in CREDENTIAL_CUES):
         return []
     out = []
     for m in CREDENTIAL.finditer(text):
-        value = m[1].rstrip("\"',;.)")
-        start, end = m.start(1), m.start(1) + len(value)
-        mixed = sum(bool(found.search(value)) for found, _ in ALPHABETS) >= 2 and any(c.isdigit() for c in value)
-        if mixed and not any(a <= start and end <= b for a, _, b in known) and guess_cost(value) >= HARD_TO_GUESS:
+        value = m[m.lastindex].rstrip("\"',;.)")
+        start, end = m.start(m.lastindex), m.start(m.lastindex) + len(value)
+        if any(a <= start and end <= b for a, _, b in known):
+            continue
+        if any(a < end and start < b for a, _, b in known) or not ordinary(value) and guess_cost(value) >= HARD_TO_GUESS:
             out.append((start, 3, end))
     return out
 
@@ -121,7 +142,7 @@ def _scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base = base_spans(text, lower)
             spans = sorted(base + credential_spans(text, lower, base))
             found.append([
-                {"kind": KINDS[kind], "start": start, "end": end, "guess_cost": guess_cost(re.split("[:= \"']", text[start:end])[-1][:128])}
+                {"kind": KINDS[kind], "start": start, "end": end, "guess_cost": guess_cost(text[start:end] if kind == 3 else re.split("[:= \"']", text[start:end])[-1])}
                 for start, kind, end in spans
             ])
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(SPAN))], names=[*batch.schema.names, "secrets"])
