@@ -19,8 +19,8 @@ from shoplens.plans.workspace import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in none of the corpus's languages."""
-    rejected = document_languages(docs).where(F.col("language") == UNKNOWN).select("doc_id")
+    """Drop texts that are in none of the corpus's languages; where no document names its language, all stay."""
+    rejected = document_languages(docs).where((F.col("language") == UNKNOWN) & (F.col("probability") > 0)).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

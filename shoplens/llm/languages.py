@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.corpus import documents, table
 from shoplens.plans.workspace import saved
 
-TRAINING_ROWS = 8000
+ROWS_PER_LANGUAGE = 2000
 TRAINING_CHARS = 4000
 GRAM_BITS = 16
 BATCH_BYTES = 500_000
@@ -48,14 +47,36 @@ def gram_codes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes >> np.uint32(32 - GRAM_BITS), letter[:-2] + letter[1:-1] + letter[2:] >= 2
 
 
-def letter_model(rows: pd.DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log likelihood of every letter sequence in each, from texts with a known language."""
-    languages, counts = sorted(rows["lang"].unique()), []
-    for language in languages:
-        text = "\n\n".join(rows.loc[rows["lang"] == language, "text"])
-        codes, useful = gram_codes(np.frombuffer(f"{text}   ".encode(), np.uint8))
-        counts.append(np.bincount(codes[useful], minlength=1 << GRAM_BITS) + 0.05)
-    counts = np.array(counts).reshape(len(languages), 1 << GRAM_BITS)
+def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            codes, useful = gram_codes(np.frombuffer(f"{text}   ".encode(), np.uint8))
+            np.add.at(counts.setdefault(language, np.zeros(1 << GRAM_BITS, np.int64)), codes[useful], 1)
+    for language, own in counts.items():
+        found = np.flatnonzero(own)
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(found), pa.string()), "code": found, "n": own[found]})
+
+
+def letter_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Languages, and the log likelihood of every letter sequence in each, from texts with a known language.
+
+    Every language has its own sample of about ROWS_PER_LANGUAGE texts, chosen by a hash, or all of its
+    texts where there are fewer. So a rare language has a model too, however the table is sorted.
+    """
+    known = labelled.where("lang is not null and text is not null and text != ''").withColumn("lang", F.col("lang").cast("string"))
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return [], np.zeros((1 << GRAM_BITS, 0), np.float32)
+    size = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("lang"))
+    sample = known.where(F.pmod(F.xxhash64("doc_id", "text"), size) < ROWS_PER_LANGUAGE)
+    counted = sample.select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text")).mapInArrow(
+        _count_task, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.full((len(languages), 1 << GRAM_BITS), 0.05)
+    places = {language: k for k, language in enumerate(languages)}
+    rows = np.array([places[x] for x in counted.column("lang").to_pylist()], np.int64)
+    counts[rows, counted.column("code").to_numpy()] += counted.column("n").to_numpy()
     return languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32).T.copy()
 
 
@@ -109,16 +130,11 @@ def identify(docs: DataFrame, key: str, evidence: dict[str, Column], labelled: D
     too, go by the other evidence; a NULL there says nothing. Every row stays.
 
     labelled: ``doc_id``, ``text`` and ``lang`` to learn the letters of each language from;
-    up to TRAINING_ROWS of them are used, chosen by a hash of their id, with their first
-    TRAINING_CHARS characters. Without labelled rows every text is ``und``.
+    see :func:`letter_model`. Without labelled rows nothing can be told: every text is
+    ``und`` with probability 0.
     """
     spark = docs.sparkSession
-    known = labelled.where("lang is not null and text is not null and text != ''")
-    one_in = max(known.count() // TRAINING_ROWS, 1)
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select(
-        "lang", F.substring("text", 1, TRAINING_CHARS).alias("text")).limit(TRAINING_ROWS)
-    rows = [(r.lang, r.text) for r in sample.collect()]
-    languages, weights = letter_model(pd.DataFrame(rows, columns=["lang", "text"]))
+    languages, weights = letter_model(labelled)
     base = docs.select(F.col(key), F.col("text").cast("string"), *[evidence[k].cast("string").alias(k) for k in ("declared", "suffix", "host")])
     if not languages:
         return base.select(key, F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("probability"), F.lit(0).cast("bigint").alias("letters"))

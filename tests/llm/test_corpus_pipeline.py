@@ -1,5 +1,7 @@
 """The stages drop what they should, and clean documents reach the sequences unchanged."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from shoplens.llm.corpus import documents
 
@@ -19,3 +21,8 @@ def test_small_corpus(spark, odd):
     pieces = corpus_pipeline.pack_sequences(spark, docs, odd).collect()
     assert {p.doc_id for p in pieces} == set(kept["secrets"])
     assert sum(p.length for p in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+
+
+def test_documents_without_languages_stay(spark, odd):
+    docs = documents(spark, odd).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, odd).count() == docs.count() > 0

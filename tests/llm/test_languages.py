@@ -33,3 +33,11 @@ def test_evidence_decides_where_text_does_not(spark):
     assert [got[k] for k in (0, 30, 60, 61, 62, 63)] == ["en", "fr", "fr", "en", "fr", "und"]
     assert identify(docs.limit(0), "doc_id", evidence, docs).collect() == []
     assert {r.language for r in identify(docs, "doc_id", evidence, docs.limit(0)).collect()} == {"und"}
+
+
+def test_rare_language_at_the_end_of_a_sorted_table(spark):
+    text = F.when(F.col("id") < 9000, "the cat sat on the mat and the dog ran after it").otherwise("le chat est sur la table avec le chien de la maison")
+    docs = spark.range(0, 9020, 1, 1).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", text, "id").alias("text"), F.when(F.col("id") < 9000, "en").otherwise("fr").alias("lang"), F.lit("a").alias("source"))
+    found = document_languages(docs).where("doc_id >= 9000").collect()
+    assert [r.language for r in found] == ["fr"] * 20
