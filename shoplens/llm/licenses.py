@@ -24,6 +24,7 @@ TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC0-1.0": "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal dedication.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
@@ -32,6 +33,28 @@ TEMPLATES = {
     "MIT": "Licensed under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+# What short notices call the licences.
+NAMES = {
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "BSD-2-Clause": ("the BSD 2-Clause License",),
+    "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "CC-BY-4.0": ("CC BY 4.0",),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
+    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
+    "CC0-1.0": ("CC0 1.0",),
+    "GPL-2.0": ("the GNU General Public License, version 2", "the GPL, version 2"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "the GPL, version 3"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the LGPL, version 2.1"),
+    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPL, version 3"),
+    "MIT": ("the MIT License",),
+    "MPL-2.0": ("the Mozilla Public License 2.0",),
+}
+SHORT_NOTICES = ("Licensed under {}.", "Released under {}.", "This project is licensed under {} - see the LICENSE file for details.")
+# Words of a name that many licences share; a short notice counts only where all the other words of the name stand.
+SHARED_WORDS = {"the", "license", "version"}
 CUES = re.compile("licen[sc]|copyright|permission|redistribut|public domain")
 TERM = "[a-z0-9]+"
 LEAST_COSINE = 0.6
@@ -56,17 +79,26 @@ def notice_lines(text: str) -> list[str]:
     return out
 
 
+def notices() -> list[tuple[str, str, set[str]]]:
+    """All notices as (licence, text, terms that a passage must hold)."""
+    short = [
+        (licence, form.format(name), set(re.findall(TERM, name.lower())) - SHARED_WORDS)
+        for licence, names in NAMES.items() for name in names for form in SHORT_NOTICES
+    ]
+    return [(licence, text, set()) for licence, text in TEMPLATES.items()] + short
+
+
 def _match_task(batches: Iterator[pa.RecordBatch], worth: dict[str, float], rarest: float, least: float) -> Iterator[pa.RecordBatch]:
-    templates = {name: vector(text, worth, rarest) for name, text in TEMPLATES.items()}
+    templates = [(name, vector(text, worth, rarest), needed) for name, text, needed in notices()]
 
     def best(text: str | None) -> tuple[str | None, float | None]:
         lines = notice_lines(text or "")
         top = (-least, None)
         for passage in dict.fromkeys([*lines, "\n".join(lines)]):
             own = vector(passage, worth, rarest)
-            for name, template in templates.items():
+            for name, template, needed in templates:
                 cosine = sum(w * own.get(term, 0) for term, w in template.items())
-                if cosine >= least:
+                if cosine >= least and needed <= own.keys():
                     top = min(top, (-round(cosine, 12), name), key=lambda x: (x[0], x[1] or "~"))
         return (top[1], -top[0]) if top[1] else (None, None)
 
@@ -88,7 +120,7 @@ def find_licences(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataF
     have no notice; a NULL path has no directories. Every row stays.
     """
     files = files.select(F.col("doc_id").cast("bigint"), F.col("path").cast("string"), F.col("text").cast("string"))
-    vocabulary = sorted({term for text in TEMPLATES.values() for term in re.findall(TERM, text.lower())})
+    vocabulary = sorted({term for _, text, _ in notices() for term in re.findall(TERM, text.lower())})
     held = F.array_intersect(F.split(F.lower("text"), "[^a-z0-9]+"), F.array(*map(F.lit, vocabulary)))
     counted = files.select(F.explode(F.array_append(F.coalesce(held, F.array().cast("array<string>")), F.lit(""))).alias("term")).groupBy("term").count()
     counts = {r.term: r["count"] for r in counted.collect()}

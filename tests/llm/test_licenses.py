@@ -28,4 +28,18 @@ def test_whole_small_corpus(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     rows = find_licences(docs.withColumn("path", F.concat("source", F.lit("/x")))).join(docs, "doc_id").collect()
     assert len(rows) == docs.count()
-    assert {r.doc_id for r in rows if r.licence} == {r.doc_id for r in rows if "General Public License" in (r.text or "")}
+    notices = {
+        "General Public License, version 3": "GPL-3.0", "under the MIT License": "MIT", "under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Apache License, Version 2.0": "Apache-2.0",
+    }
+    want = {r.doc_id: licence for r in rows for notice, licence in notices.items() if notice in (r.text or "")}
+    assert {r.doc_id: r.licence for r in rows if r.licence} == want and set(want.values()) == set(notices.values())
+
+
+def test_short_notices(spark):
+    texts = {
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Released under the BSD 3-Clause License.": "BSD-3-Clause", "Released under the Example License.": None,
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT", "Licensed under the Apache License, Version 1.1.": None,
+    }
+    files = spark.createDataFrame([(k, f"{k}/x", text) for k, text in enumerate(texts)], "doc_id long, path string, text string")
+    assert [r.licence for r in find_licences(files).orderBy("doc_id").collect()] == list(texts.values())
