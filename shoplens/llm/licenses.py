@@ -1,7 +1,8 @@
 """Licences of files, from their own notices or from the nearest directory above.
 
-Lines that speak of a licence are compared with notice templates by the cosine of
-sparse TF-IDF vectors; term frequencies are counted over all files. Licence files
+A file that is the text of a licence is told by that text, other files by their
+notices: lines that speak of a licence are compared with notice templates. Both go by
+the cosine of sparse TF-IDF vectors; term frequencies are counted over all files. Licence files
 pass what they say on to their directory, and a file without a notice of its own
 inherits from the nearest directory above it that has one.
 """
@@ -12,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log, sqrt
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,6 +60,11 @@ SHARED_WORDS = {"the", "license", "version"}
 CUES = re.compile("licen[sc]|copyright|permission|redistribut|public domain")
 TERM = "[a-z0-9]+"
 LEAST_COSINE = 0.6
+# The full text of each licence, and how alike a whole file must be to it. A word that stands so often in
+# a file, and never in the licence, makes it another licence.
+TEXTS = Path(__file__).with_name("licence_texts")
+LEAST_WHOLE_COSINE = 0.9
+FOREIGN_WORD = 3
 LICENCE_FILE = r"(?i)^(?:licen[sc]e|copying|notice)(?:[.-][a-z0-9.-]*)?$"
 
 
@@ -88,11 +95,21 @@ def notices() -> list[tuple[str, str, set[str]]]:
     return [(licence, text, set()) for licence, text in TEMPLATES.items()] + short
 
 
-def _match_task(batches: Iterator[pa.RecordBatch], worth: dict[str, float], rarest: float, least: float) -> Iterator[pa.RecordBatch]:
+def whole_licence(text: str, licences: dict[str, dict[str, float]], worth: dict[str, float], rarest: float) -> tuple[str | None, float | None]:
+    """The licence whose full text a file is, with their cosine."""
+    own, often = vector(text, worth, rarest), {term for term, n in Counter(re.findall(TERM, text.lower())).items() if n >= FOREIGN_WORD}
+    cosine, name = max((round(sum(w * own.get(term, 0) for term, w in licence.items()), 12), name) for name, licence in licences.items())
+    return (name, cosine) if cosine >= LEAST_WHOLE_COSINE and often <= licences[name].keys() else (None, None)
+
+
+def _match_task(batches: Iterator[pa.RecordBatch], worth: dict[str, float], rarest: float, least: float, texts: dict[str, str]) -> Iterator[pa.RecordBatch]:
     templates = [(name, vector(text, worth, rarest), needed) for name, text, needed in notices()]
+    licences = {name: vector(text, worth, rarest) for name, text in texts.items()}
 
     def best(text: str | None) -> tuple[str | None, float | None]:
         lines = notice_lines(text or "")
+        if lines and (whole := whole_licence(text, licences, worth, rarest))[0]:
+            return whole
         top = (-least, None)
         for passage in dict.fromkeys([*lines, "\n".join(lines)]):
             own = vector(passage, worth, rarest)
@@ -115,7 +132,7 @@ def find_licences(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataF
     files: ``doc_id``, ``path`` with "/" between directories, and ``text``; other
     columns are left out. Returns doc_id, path, licence, cosine of the file's own
     notice (NULL without one), and ``inherited_from``, the directory that an
-    inherited licence comes from. Of several notices the closest to a template
+    inherited licence comes from. A whole licence text counts before the notices in it. Of several notices the closest to a template
     counts, and of equally close templates the first by name. Empty and NULL texts
     have no notice; a NULL path has no directories. Every row stays.
     """
@@ -126,8 +143,9 @@ def find_licences(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataF
     counts = {r.term: r["count"] for r in counted.collect()}
     total = counts.pop("", 0)
     worth = {term: log((total + 1) / (counts.get(term, 0) + 1)) + 1 for term in vocabulary}
+    texts = {path.stem: path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
     own = saved(files.mapInArrow(
-        lambda batches: _match_task(batches, worth, max(worth.values()), least_cosine), "doc_id bigint, path string, own string, cosine double"
+        lambda batches: _match_task(batches, worth, max(worth.values()), least_cosine, texts), "doc_id bigint, path string, own string, cosine double"
     ), "licences").withColumn("directory", F.regexp_extract("path", "^(.*)/[^/]*$", 1))
 
     given = own.where(F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENCE_FILE) & F.col("own").isNotNull()).groupBy("directory").agg(

@@ -1,6 +1,6 @@
 """Notices are recognised, and files inherit from the nearest directory above."""
 
-from shoplens.llm.licenses import TEMPLATES, find_licences
+from shoplens.llm.licenses import TEMPLATES, TEXTS, find_licences
 
 GPL, MIT = TEMPLATES["GPL-3.0"], TEMPLATES["MIT"]
 
@@ -43,3 +43,15 @@ def test_short_notices(spark):
     }
     files = spark.createDataFrame([(k, f"{k}/x", text) for k, text in enumerate(texts)], "doc_id long, path string, text string")
     assert [r.licence for r in find_licences(files).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_whole_licence_files(spark):
+    texts = {path.stem: path.read_text("utf-8") for path in TEXTS.glob("*.txt")}
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 Example Ltd.\n\n{text}") for name, text in texts.items()]
+    files += [(f"{name}/src/code.py", "print(1)") for name in texts]
+    # Made up from the text of CC BY, as a licence that has no full text here.
+    files += [("other/LICENSE", texts["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-NonCommercial 4.0"))]
+    rows = find_licences(spark.createDataFrame([(k, *f) for k, f in enumerate(files)], "doc_id long, path string, text string")).collect()
+    got = {r.path: r.licence for r in rows}
+    assert {p: got[p] for p in got if not p.startswith("other")} == {f"{name}/{file}": name for name in texts for file in ("LICENSE", "src/code.py")}
+    assert got["other/LICENSE"] == "CC-BY-NC-4.0"
