@@ -1,48 +1,68 @@
-"""Exact money arithmetic.
-
-Prices are stored as doubles. Summing doubles gives results that depend on the
-order of addition, which differs between runs and partitionings. Money is
-therefore summed as ``decimal(28,4)`` (exact for prices with up to four
-decimals; a price beyond its range is an error, not a gap in a sum) and only the final total is turned back into a double.
+"""Sums of money that don't depend on the order of the rows.
+
+Prices are stored as doubles, and summing doubles gives results that differ
+between runs and partitionings. An amount is therefore split into parts by its
+size, and each part is summed by itself: amounts below 1e16 as decimals with eight
+places, larger ones up to 1e31 as whole decimals. What neither holds, such as the
+ninth decimal place, a still larger amount or an infinite one, is summed as a
+double. The parts meet when the final sum becomes a double.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-MONEY_TYPE = "decimal(28,4)"
-MONEY_SUM_TYPE = "decimal(38,4)"
+SMALL_BELOW, LARGE_BELOW = 1e16, 1e31
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
 
 
-def exact_price(price: Column | str = "price") -> Column:
-    """The price as a decimal; NULL, NaN and infinite prices become NULL, any other beyond the range fails."""
-    col = F.col(price) if isinstance(price, str) else price
-    finite = ~F.isnan(col) & (F.abs(col) < float("inf"))
-    return F.when(finite, F.when(F.abs(col) < 1e24, col.try_cast(MONEY_TYPE)).otherwise(
-        F.raise_error(F.concat(F.lit("price out of range: "), col.cast("string"))).cast(MONEY_TYPE)))
+def amount(price: Column | str, times: Column | int = 1) -> Column:
+    """``price * times`` in parts that :func:`total` sums; NULL where the price is NULL or NaN or ``times`` is NULL."""
+    price, times = _column(price).cast("double"), F.lit(times) if isinstance(times, int) else times
+    value = price * times
+    is_small = F.greatest(F.abs(price), F.abs(value)) < SMALL_BELOW
+    places, whole = price.try_cast("decimal(24,8)"), value.try_cast("decimal(31,0)")
+    is_large = ~is_small & (F.abs(value) < LARGE_BELOW)
+    return F.when(~F.isnan(price) & value.isNotNull(), F.struct(
+        F.when(is_small, places * times).alias("small"),
+        F.when(is_large, whole).alias("large"),
+        F.when(is_small, (price - places.cast("double")) * times)
+        .when(is_large, value - whole.cast("double")).otherwise(value).alias("rest"),
+    ))
 
 
 def line_value(price: Column | str = "price", quantity: Column | str = "quantity") -> Column:
-    """Exact ``price * quantity`` of one purchase line, as a decimal."""
-    qty = F.col(quantity) if isinstance(quantity, str) else quantity
-    return exact_price(price) * qty
+    """The amount of one purchase line."""
+    return amount(price, _column(quantity))
+
+
+def total(value: Column | str, window: WindowSpec | None = None) -> Column:
+    """Sum of amounts, or of such sums, still in parts; over a window if one is given."""
+    def part(name: str, kind: str) -> Column:
+        added = F.sum(_column(value)[name])
+        return (added if window is None else added.over(window)).cast(kind).alias(name)
+
+    return F.struct(part("small", "decimal(38,8)"), part("large", "decimal(38,0)"), part("rest", "double"))
 
 
-def money_sum(expr: Column) -> Column:
-    """Exact sum of a decimal money expression, returned as a double."""
-    return F.sum(expr).cast("double")
+def as_double(summed: Column | str) -> Column:
+    """A sum in parts as a double; NULL if nothing was summed."""
+    parts = _column(summed)
+    return F.coalesce(parts["small"].cast("double"), F.lit(0.0)) + F.coalesce(parts["large"].cast("double"), F.lit(0.0)) + parts["rest"]
 
 
-def exact_mean(expr: Column) -> Column:
-    """Mean of a decimal expression as (exact sum as double) / count; NULL if empty."""
-    return F.try_divide(F.sum(expr).cast("double"), F.count(expr).cast("double"))
+def money_sum(value: Column) -> Column:
+    """Sum of amounts as a double."""
+    return as_double(total(value))
 
 
-def as_exact(col: Column | str) -> Column:
-    """A double produced from a money sum, turned back into an exact decimal."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(MONEY_SUM_TYPE)
+def money_mean(value: Column) -> Column:
+    """Mean of the amounts that are not NULL; NULL if there are none."""
+    return F.try_divide(money_sum(value), F.count(value["rest"]).cast("double"))
 
 
 def currency_label(amount: Column) -> Column:

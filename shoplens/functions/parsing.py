@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss' or with 'T', optional fraction, optional UTC offset.
 WALLCLOCK_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
 # The same without a fraction, as the ingest validation accepts it.
-INGEST_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}(:?\d{2})?)?$"
+INGEST_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}(:?\d{2})?)?\z"
 # Optional sign, digits, optional '.' fraction (lenient integers).
-LENIENT_INTEGER_PATTERN = r"^([+-]?\d+)(\.\d*)?$"
+LENIENT_INTEGER_PATTERN = r"^([+-]?\d+)(\.\d*)?\z"
 # Optional sign and digits only (typed load).
-WHOLE_INTEGER_PATTERN = r"^[+-]?\d+$"
+WHOLE_INTEGER_PATTERN = r"^[+-]?\d+\z"
 # Decimal text with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Plain decimal number with '.', no exponent (ingest price).
-PLAIN_DECIMAL_PATTERN = r"^-?\d+(\.\d+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?\d+(\.\d+)?\z"
 
 # Cell text that the typed load reads as missing (compared after trimming spaces).
 MISSING_TOKENS = ["", "NA", "N/A", "null", "NULL", "NaN", "nan", "-"]

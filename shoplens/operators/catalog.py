@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_of, year_of
-from shoplens.functions.money import line_value
+from shoplens.functions.money import line_value, money_sum, total
 from shoplens.functions.text import folded, trimmed
 from shoplens.operators.cleaning import COMPLETE_LINES_SQL
 
@@ -72,19 +72,13 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-def _catalog_columns(catalog: DataFrame, *columns: str) -> DataFrame:
-    # The catalog holds one row per product of a bounded assortment; only the
-    # needed columns are shipped to every task.
-    return F.broadcast(catalog.select("product_id", *columns))
-
-
 def price_anomalies(order_lines: DataFrame, catalog: DataFrame,
                     low: float = 0.5, high: float = 1.5) -> DataFrame:
     """Products with at least one line sold below ``low`` or above ``high`` times list price."""
     priced = order_lines.where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")
     ).select("product_id", "price")
-    listed = _catalog_columns(catalog.where(F.col("list_price") > 0), "list_price")
+    listed = catalog.where(F.col("list_price") > 0).select("product_id", "list_price")
     ratio = F.col("price") / F.col("list_price")
     anomalous = (ratio < low) | (ratio > high)
     return (
@@ -103,10 +97,10 @@ def price_anomalies(order_lines: DataFrame, catalog: DataFrame,
 def brand_monthly_revenue(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Revenue, lines and distinct products per (brand, year, month); NULL brand is a group."""
     return (
-        lines.join(_catalog_columns(catalog, "brand"), "product_id")
+        lines.join(catalog.select("product_id", "brand"), "product_id")
         .groupBy("brand", year_of("timestamp").alias("year"), month_of("timestamp").alias("month"))
         .agg(
-            F.sum(line_value()).cast("double").alias("revenue"),
+            money_sum(line_value()).alias("revenue"),
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("product_id").alias("products"),
         )
@@ -115,13 +109,13 @@ def brand_monthly_revenue(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def revenue_by_city(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Buyers and revenue per home city of the account; NULL city is a group."""
-    per_user = lines.groupBy("user_id").agg(F.sum(line_value()).alias("exact_revenue"))
+    per_user = lines.groupBy("user_id").agg(total(line_value()).alias("revenue"))
     return (
         per_user.join(users.select("user_id", "city"), "user_id")
         .groupBy("city")
         .agg(
             F.count(F.lit(1)).alias("buyers"),
-            F.sum("exact_revenue").cast("double").alias("revenue"),
+            money_sum(F.col("revenue")).alias("revenue"),
         )
         .withColumn("revenue_per_buyer", F.col("revenue") / F.col("buyers"))
     )
@@ -147,12 +141,6 @@ def orphan_references(order_lines: DataFrame, catalog: DataFrame, users: DataFra
     return products.unionByName(accounts)
 
 
-def _fold(text) -> F.Column:
-    """Text with surrounding white space removed and case folded."""
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.lower(F.upper(stripped))
-
-
 def catalog_category_mismatch(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines whose category differs from the catalog's: missing, a spelling variant, or different."""
     per_pair = (
@@ -161,12 +149,12 @@ def catalog_category_mismatch(order_lines: DataFrame, catalog: DataFrame) -> Dat
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     cat = catalog.select("product_id", F.col("category").alias("catalog_category"))
-    joined = per_pair.join(F.broadcast(cat), "product_id").where(
+    joined = per_pair.join(cat, "product_id").where(
         F.col("sale_category").isNull() | (F.col("sale_category") != F.col("catalog_category"))
     )
     kind = (
         F.when(F.col("sale_category").isNull(), "missing")
-        .when(_fold(F.col("sale_category")) == _fold(F.col("catalog_category")), "spelling")
+        .when(folded(trimmed("sale_category")) == folded(trimmed("catalog_category")), "spelling")
         .otherwise("different")
     )
     return joined.select("product_id", "sale_category", "catalog_category",
@@ -190,7 +178,7 @@ def category_canonical_revenue(lines: DataFrame, catalog: DataFrame) -> DataFram
     first trimmed spelling. Lines are summed per spelling before the match.
     """
     spellings = lines.groupBy("category").agg(
-        F.sum(line_value()).alias("sales"), F.count(F.lit(1)).alias("lines"))
+        total(line_value()).alias("sales"), F.count(F.lit(1)).alias("lines"))
     names = (
         catalog.select("category").distinct()
         .groupBy(folded(trimmed("category")).alias("key")).agg(F.min("category").alias("name"))
@@ -198,7 +186,7 @@ def category_canonical_revenue(lines: DataFrame, catalog: DataFrame) -> DataFram
     return (
         spellings.withColumn("key", folded(trimmed("category"))).join(names, "key", "left")
         .groupBy("key", "name")
-        .agg(F.min(trimmed("category")).alias("spelling"), F.sum("sales").cast("double").alias("total_sales"),
+        .agg(F.min(trimmed("category")).alias("spelling"), money_sum(F.col("sales")).alias("total_sales"),
              F.sum("lines").cast("bigint").alias("order_count"))
         .select(F.coalesce("name", "spelling").alias("category"), F.col("name").isNotNull().alias("in_catalog"),
                 "total_sales", "order_count")

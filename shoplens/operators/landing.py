@@ -20,7 +20,7 @@ from shoplens.functions.parsing import (
     typed_integer,
     typed_timestamp,
 )
-from shoplens.functions.money import line_value
+from shoplens.functions.money import line_value, money_sum
 from shoplens.operators.cleaning import cast_sales_columns, clean_raw_sales
 from shoplens.sources.tables import LANDING_DATA_COLUMNS
 
@@ -28,14 +28,14 @@ DELIVERY_KEY = ["source_file", "ingested_at"]
 
 # --- text shape rules -------------------------------------------------------------------
 
-INFER_INT_PATTERN = r"^[+-]?\d+$"
-INFER_DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INFER_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+INFER_INT_PATTERN = r"^[+-]?\d+\z"
+INFER_DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+INFER_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # Ingest rules: ids are digits with optional surrounding spaces, quantity may
 # carry a leading minus; the timestamp has no fraction.
-SPACED_DIGITS_PATTERN = r"^ *\d+ *$"
-SPACED_SIGNED_DIGITS_PATTERN = r"^ *-?\d+ *$"
-INGEST_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})?$"
+SPACED_DIGITS_PATTERN = r"^ *\d+ *\z"
+SPACED_SIGNED_DIGITS_PATTERN = r"^ *-?\d+ *\z"
+INGEST_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 
 def parse_landing_timestamps(landing: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def earliest_deliveries(landing: DataFrame) -> DataFrame:
 def accepted_lines(validated: DataFrame) -> DataFrame:
     """Typed sales rows of validated lines that passed every rule."""
     return validated.where(F.col("reject_reason").isNull()).select(
-        "source_file", "line_no", *LANDING_DATA_COLUMNS
+        "source_file", "ingested_at", "line_no", *LANDING_DATA_COLUMNS
     )
 
 
@@ -186,7 +186,7 @@ def landing_backdated_sales(accepted: DataFrame) -> DataFrame:
     backdated = accepted.where(F.to_date("timestamp") < business_day(F.col("source_file")))
     return backdated.groupBy("source_file", month_start("timestamp").alias("sale_month")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(line_value()).cast("double").alias("revenue"),
+        money_sum(line_value()).alias("revenue"),
         F.min("timestamp").alias("earliest"),
     )
 

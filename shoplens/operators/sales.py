@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_end, month_of, year_of
 from shoplens.functions.money import (
-    exact_mean,
-    exact_price,
+    amount,
+    as_double,
     line_value,
+    money_mean,
     money_sum,
+    total,
 )
 from shoplens.operators.cleaning import COMPLETE_LINES_SQL, drop_rows_missing_ids
 
@@ -172,18 +174,14 @@ def monthly_category_revenue(lines: DataFrame, ordered: bool = True) -> DataFram
 
 def _category_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("category").agg(
-        F.sum(line_value()).alias("exact_sales"),
+        money_sum(line_value()).alias("total_sales"),
         F.count(F.lit(1)).alias("order_count"),
     )
 
 
 def top_categories(lines: DataFrame) -> DataFrame:
     """Revenue and line count per category, largest revenue first; every category."""
-    return (
-        _category_totals(lines)
-        .select("category", F.col("exact_sales").cast("double").alias("total_sales"), "order_count")
-        .orderBy(F.desc("total_sales"), "category")
-    )
+    return _category_totals(lines).orderBy(F.desc("total_sales"), "category")
 
 
 def user_purchase_summary(lines: DataFrame) -> DataFrame:
@@ -191,7 +189,7 @@ def user_purchase_summary(lines: DataFrame) -> DataFrame:
     return lines.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         money_sum(line_value()).alias("total_spent"),
-        exact_mean(exact_price()).alias("avg_order_value"),
+        money_mean(amount("price")).alias("avg_order_value"),
     )
 
 
@@ -205,7 +203,7 @@ def monthly_category_price(order_lines: DataFrame) -> DataFrame:
         F.col("timestamp").isNotNull() & F.col("category").isNotNull()
     )
     return usable.groupBy(month_end("timestamp").alias("month_end"), "category").agg(
-        F.coalesce(money_sum(exact_price()), F.lit(0.0)).alias("price_sum")
+        F.coalesce(money_sum(amount("price")), F.lit(0.0)).alias("price_sum")
     )
 
 
@@ -214,8 +212,8 @@ def user_behavior_metrics(order_lines: DataFrame) -> DataFrame:
     usable = drop_rows_missing_ids(order_lines)
     return usable.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("order_count"),
-        exact_mean(exact_price()).alias("avg_order_value"),
-        F.coalesce(money_sum(exact_price()), F.lit(0.0)).alias("total_spend"),
+        money_mean(amount("price")).alias("avg_order_value"),
+        F.coalesce(money_sum(amount("price")), F.lit(0.0)).alias("total_spend"),
         F.count_distinct("category").alias("category_diversity"),
     )
 
@@ -236,14 +234,13 @@ def category_revenue_share(lines: DataFrame, k: int = 3) -> DataFrame:
     """
     totals = _category_totals(lines)
     everything = Window.partitionBy()
-    ranking = Window.orderBy(F.desc("exact_sales"), "category")
+    ranking = Window.orderBy(F.desc("total_sales"), "category")
     return (
         totals.select(
             F.row_number().over(ranking).alias("rank"),
             "category",
-            F.col("exact_sales").cast("double").alias("total_sales"),
-            (F.col("exact_sales").cast("double")
-             / F.sum("exact_sales").over(everything).cast("double")).alias("share"),
+            "total_sales",
+            F.try_divide("total_sales", as_double(total(amount("total_sales"), everything))).alias("share"),
         )
         .where(F.col("rank") <= k)
         .orderBy("rank")
@@ -308,8 +305,7 @@ def returns_by_category(lines: DataFrame) -> DataFrame:
         F.count_if(is_return).alias("return_lines"),
         F.coalesce(-F.sum(F.when(is_return, F.col("quantity").cast("bigint"))), F.lit(0))
         .cast("bigint").alias("returned_units"),
-        F.coalesce(-F.sum(F.when(is_return, line_value())), F.lit(0)).cast("double")
-        .alias("refund_value"),
+        (F.lit(0.0) - F.coalesce(money_sum(F.when(is_return, line_value())), F.lit(0.0))).alias("refund_value"),
     ).withColumn("return_rate", F.col("return_lines") / F.col("lines"))
 
 
@@ -320,15 +316,14 @@ def top_products_per_category(lines: DataFrame, k: int = 10) -> DataFrame:
     task before the shuffle (a window group limit).
     """
     per_product = lines.groupBy("category", "product_id").agg(
-        F.sum(line_value()).alias("exact_revenue"),
+        money_sum(line_value()).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
     )
-    ranking = Window.partitionBy("category").orderBy(F.desc("exact_revenue"), "product_id")
+    ranking = Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id")
     return (
         per_product.withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= k)
-        .select("category", "rank", "product_id",
-                F.col("exact_revenue").cast("double").alias("revenue"), "lines")
+        .select("category", "rank", "product_id", "revenue", "lines")
     )
 
 
@@ -336,12 +331,12 @@ def basket_size_profile(lines: DataFrame) -> DataFrame:
     """Orders and revenue by number of lines per order."""
     orders = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(line_value()).alias("exact_revenue"),
+        total(line_value()).alias("revenue"),
     )
     return (
         orders.groupBy("lines").agg(
             F.count(F.lit(1)).alias("orders"),
-            F.sum("exact_revenue").cast("double").alias("revenue"),
+            money_sum(F.col("revenue")).alias("revenue"),
         )
         .withColumn("avg_revenue", F.col("revenue") / F.col("orders"))
         .orderBy("lines")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import as_exact
+from shoplens.functions.money import amount, as_double, total
 from shoplens.operators.sales import MONTHLY_CATEGORY_PRICE_SQL, MONTHLY_CATEGORY_REVENUE_SQL
 
 DENSE_MONTHLY_SERIES_SQL = f"""
@@ -60,18 +60,17 @@ def dense_monthly_series(monthly: DataFrame) -> DataFrame:
 def category_stack(monthly: DataFrame) -> DataFrame:
     """Where each category's bar segment starts and ends within its month.
 
-    Categories stack in ascending code-point order of their text. Sums run over
-    exact decimals so every segment ends where the next one starts.
+    Categories stack in ascending code-point order of their text. Sums are
+    exact, so every segment ends where the next one starts.
     """
     before = (Window.partitionBy("month_end").orderBy("category")
               .rowsBetween(Window.unboundedPreceding, -1))
     upto = (Window.partitionBy("month_end").orderBy("category")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    exact = as_exact("price_sum")
     return monthly.select(
         "month_end", "category", "price_sum",
-        F.coalesce(F.sum(exact).over(before), F.lit(0)).cast("double").alias("stack_start"),
-        F.sum(exact).over(upto).cast("double").alias("stack_end"),
+        F.coalesce(as_double(total(amount("price_sum"), before)), F.lit(0.0)).alias("stack_start"),
+        as_double(total(amount("price_sum"), upto)).alias("stack_end"),
     )
 
 

@@ -142,11 +142,11 @@ def sales_report(cleaned: DataFrame) -> DataFrame:
     group but add nothing; a group with no such value has a NULL total.
     """
     from shoplens.functions.calendar import month_of, year_of
-    from shoplens.functions.money import line_value
+    from shoplens.functions.money import line_value, money_sum
 
     return (
         cleaned.groupBy(year_of("timestamp").alias("year"), month_of("timestamp").alias("month"), "category")
-        .agg(F.sum(line_value()).cast("double").alias("total_sales"))
+        .agg(money_sum(line_value()).alias("total_sales"))
         .orderBy("year", "month", F.desc_nulls_last("total_sales"), "category")
     )
 
