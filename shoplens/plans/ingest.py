@@ -4,20 +4,20 @@ Commit protocol: every load writes its data under a fresh ``load_id``
 partition and records its deliveries in the ``deliveries`` log *last*. A load
 whose log entry is missing never happened: readers only see committed load
 ids, and the next run loads those files again under a new id. A stop at any
-point therefore loses no row and doubles none, and re-delivered files are
-skipped because their ``source_file`` is already in the log.
+point therefore loses no row and doubles none. Readers take the earliest loaded
+delivery of each file, so the order in which deliveries arrive doesn't matter.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.calendar import month_of, year_of
-from shoplens.functions.money import exact_price, line_value
+from shoplens.functions.money import amount, as_double, total
 from shoplens.operators import cleaning
 from shoplens.operators import landing as landing_ops
 from shoplens.plans.workspace import run_dir
@@ -51,44 +51,50 @@ SELECT * FROM order_lines WHERE year("timestamp") = 2024 AND month("timestamp")
 """
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# --- exactly-once load of drops ---------------------------------------------------------
 
 
-# --- exactly-once load of drops ---------------------------------------------------------
+def _loads(spark: SparkSession, store_dir: str) -> list[str]:
+    return files.markers(spark, f"{store_dir}/commits")
 
 
-def _committed(spark: SparkSession, store_dir: str, table: str) -> DataFrame | None:
-    """Rows of a table from committed loads only; None before the first."""
-    loads = files.markers(spark, f"{store_dir}/commits")
-    if not loads:
-        return None
+def _rows_of(spark: SparkSession, store_dir: str, table: str, loads: list[str]) -> DataFrame:
+    """Rows that these committed loads, one or more, wrote to a table."""
     path = f"{store_dir}/{table}"
-    return spark.read.option("basePath", path).parquet(*[f"{path}/load_id={load}" for load in loads])
+    return spark.read.parquet(*[f"{path}/load_id={load}" for load in loads])
+
 
+def _replaced(deliveries: DataFrame) -> DataFrame:
+    """Deliveries of which an earlier one of the same file was loaded too."""
+    firsts = deliveries.groupBy("source_file").agg(F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"))
+    return deliveries.join(firsts.where("first_at < last_at"), "source_file").where("ingested_at > first_at").select(
+        *landing_ops.DELIVERY_KEY).distinct()
 
-def committed_deliveries(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    return _committed(spark, store_dir, "deliveries")
+
+def _current_rows(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+    loads = _loads(spark, store_dir)
+    replaced = _replaced(_rows_of(spark, store_dir, "deliveries", loads))
+    return _rows_of(spark, store_dir, table, loads).join(replaced, landing_ops.DELIVERY_KEY, "left_anti")
 
 
 def pending_lines(spark: SparkSession, landing: DataFrame, store_dir: str) -> DataFrame:
     """Lines of each file's earliest delivery that no committed load has.
 
-    A delivery can reach the loader in several parts: once a file is in the log,
-    further lines of the same delivery are still taken, those of later ones not.
+    Deliveries can reach the loader in any order and in several parts. Once a file
+    is in the log, further lines of the same delivery are still taken, and so is an
+    earlier delivery, which then replaces the loaded one; later ones are not.
     """
     first = landing_ops.earliest_deliveries(landing)
-    done = committed_deliveries(spark, store_dir)
-    if done is None:
+    loads = _loads(spark, store_dir)
+    if not loads:
         return first
-    logged = done.groupBy("source_file").agg(F.min("ingested_at").alias("logged_at"))
-    taken = first.join(logged, "source_file", "left").where("logged_at is null or logged_at = ingested_at")
-    if taken.where("logged_at is not null").limit(1).count() == 0:
+    logged = _rows_of(spark, store_dir, "deliveries", loads).groupBy("source_file").agg(F.min("ingested_at").alias("logged_at"))
+    taken = first.join(logged, "source_file", "left").where("logged_at is null or ingested_at <= logged_at")
+    if taken.where("logged_at = ingested_at").limit(1).count() == 0:
         return taken.select(first.columns)
-    lines = [_committed(spark, store_dir, t).select("source_file", "line_no") for t in ("sales", "quarantine")]
-    return taken.join(lines[0].union(lines[1]), ["source_file", "line_no"], "left_anti").select(first.columns)
+    key = [*landing_ops.DELIVERY_KEY, "line_no"]
+    known = [_rows_of(spark, store_dir, t, loads).select(key) for t in ("sales", "quarantine")]
+    return taken.join(known[0].union(known[1]), key, "left_anti").select(first.columns)
 
 
 def run_ingest(spark: SparkSession, landing: DataFrame, store_dir: str) -> str | None:
@@ -118,133 +124,105 @@ def run_ingest(spark: SparkSession, landing: DataFrame, store_dir: str) -> str |
 
 
 def loaded_sales(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The typed sales rows of every committed load."""
-    if committed_deliveries(spark, store_dir) is None:
+    """The typed sales rows of every file's earliest loaded delivery."""
+    if not _loads(spark, store_dir):
         return spark.createDataFrame([], "source_file string, line_no int, order_id bigint, user_id bigint, "
                                          "product_id bigint, quantity int, price double, "
                                          "timestamp timestamp_ntz, category string")
-    return _committed(spark, store_dir, "sales").drop("load_id")
+    return _current_rows(spark, store_dir, "sales").drop("ingested_at")
 
 
 def quarantined_lines(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _committed(spark, store_dir, "quarantine").drop("load_id")
+    return _current_rows(spark, store_dir, "quarantine")
 
 
 def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the drop into a fresh store and return the accepted, typed rows."""
     store = run_dir(spark, "landing_ingest_job")
-    landing = tables.landing_lines(spark, tables_dir)
-    run_ingest(spark, landing, store)
-    # A second run finds every file in the log and loads nothing.
-    run_ingest(spark, landing, store)
+    run_ingest(spark, tables.landing_lines(spark, tables_dir), store)
     return loaded_sales(spark, store)
 
 
 # --- summaries kept current by merging new loads ----------------------------------------
 #
-# A summary is stored as numbered versions; each version folder holds the
-# table and the list of deliveries merged into it, and a version counts once
-# its ``_version`` marker exists. A merge reads the newest committed version,
-# adds the rows of deliveries not merged yet, and writes the next version.
-
-
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_version")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _write_version(spark: SparkSession, table_dir: str, version: int, state: DataFrame,
-                   merged: DataFrame) -> None:
-    base = f"{table_dir}/v={version}"
-    files.write_parquet(state, f"{base}/state")
-    files.write_parquet(merged, f"{base}/merged")
-    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").parquet(
-        f"{base}/_version")
-
-
-def _current(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame, DataFrame]:
-    v = _versions(spark, table_dir)[-1]
-    return v, spark.read.parquet(f"{table_dir}/v={v}/state"), spark.read.parquet(f"{table_dir}/v={v}/merged")
-
-
-def _upsert(spark: SparkSession, table_dir: str, base_rows: DataFrame, new_lines: DataFrame,
-            keys: list[str], partial) -> DataFrame:
-    """Create the table from ``base_rows`` if needed, then merge unmerged deliveries by key."""
-    if not _versions(spark, table_dir):
-        _write_version(spark, table_dir, 0, partial(base_rows),
-                       spark.createDataFrame([], "source_file string, ingested_at timestamp_ntz"))
-    version, state, merged = _current(spark, table_dir)
-    new = new_lines.join(merged.select("source_file").distinct(), "source_file", "left_anti")
-    delta = partial(new)
-    measures = [c for c in state.columns if c not in keys]
-    combined = state.join(delta.select(*keys, *[F.col(m).alias(f"new_{m}") for m in measures]), keys, "full")
-    updated = combined.select(*keys, *[
-        (F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"new_{m}"), F.lit(0))).cast(state.schema[m].dataType)
-        .alias(m) for m in measures])
-    newly_merged = new.select("source_file", "ingested_at").distinct()
-    _write_version(spark, table_dir, version + 1, updated, merged.unionByName(newly_merged))
-    return spark.read.parquet(f"{table_dir}/v={version + 1}/state")
-
-
-def _new_accepted_rows(spark: SparkSession, landing: DataFrame) -> DataFrame:
-    first = landing_ops.earliest_deliveries(landing)
-    validated = landing_ops.validate_landing_lines(first)
-    return validated.where(F.col("reject_reason").isNull()).select(
-        "source_file", "ingested_at", *tables.ORDER_LINE_COLUMNS)
+# New lines are first loaded into a store of the summary's own, exactly once. The
+# summary itself is stored as numbered versions; each version folder holds the
+# table and the list of loads merged into it, and a version counts once its
+# marker exists. A merge reads the newest version and the loads it lacks.
 
 
-def _monthly_partial(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(year_of("timestamp").alias("year"), month_of("timestamp").alias("month"), "category") \
-        .agg(F.sum(line_value()).cast("decimal(38,4)").alias("exact_sales"))
+def _write_version(spark: SparkSession, table_dir: str, version: int, state: DataFrame, merged: list[str]) -> DataFrame:
+    attempt = uuid.uuid4().hex
+    files.write_parquet(state, f"{table_dir}/state/{attempt}")
+    files.write_parquet(spark.createDataFrame([(load,) for load in merged], "load string"), f"{table_dir}/merged/{attempt}")
+    files.add_marker(spark, f"{table_dir}/versions", f"{version:08d}.{attempt}")
+    return spark.read.parquet(f"{table_dir}/state/{attempt}")
 
 
-def _user_partial(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum(line_value()).cast("decimal(38,4)").alias("exact_spent"),
-        F.sum(exact_price()).cast("decimal(38,4)").alias("exact_prices"),
-    )
+def _changes(spark: SparkSession, store_dir: str, merged: list[str], new: list[str]) -> DataFrame:
+    """Sales that new loads add (``times`` 1) and those of merged loads that they replace (``times`` -1)."""
+    replaced = _replaced(_rows_of(spark, store_dir, "deliveries", merged + new))
+    added = _rows_of(spark, store_dir, "sales", new).join(replaced, landing_ops.DELIVERY_KEY, "left_anti").withColumn("times", F.lit(1))
+    if not merged:
+        return added
+    before = _replaced(_rows_of(spark, store_dir, "deliveries", merged))
+    gone = _rows_of(spark, store_dir, "sales", merged).join(
+        replaced.join(before, landing_ops.DELIVERY_KEY, "left_anti"), landing_ops.DELIVERY_KEY, "left_semi")
+    return added.unionByName(gone.withColumn("times", F.lit(-1)))
+
+
+def _merge(spark: SparkSession, table_dir: str, base_rows: DataFrame, landing: DataFrame,
+           keys: list[str | Column], sums: dict[str, Column]) -> DataFrame:
+    """Create the summary from ``base_rows`` if it doesn't exist, load new lines and merge what they change.
+
+    sums: the summary's amounts per row. ``lines`` counts the rows of a key; a key that loses all is left out.
+    """
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("times").alias("lines"), *[total(v).alias(name) for name, v in sums.items()])
+
+    store = f"{table_dir}/loads"
+    run_ingest(spark, landing, store)
+    if not files.markers(spark, f"{table_dir}/versions"):
+        _write_version(spark, table_dir, 0, summed(base_rows.withColumn("times", F.lit(1))), [])
+    version, attempt = files.markers(spark, f"{table_dir}/versions")[-1].split(".")
+    state = spark.read.parquet(f"{table_dir}/state/{attempt}")
+    merged = [r.load for r in spark.read.parquet(f"{table_dir}/merged/{attempt}").collect()]
+    new = [load for load in _loads(spark, store) if load not in merged]
+    if not new:
+        return state
+    names = [c for c in state.columns if c != "lines" and c not in sums]
+    updated = state.unionByName(summed(_changes(spark, store, merged, new))).groupBy(*names).agg(
+        F.sum("lines").alias("lines"), *[total(name).alias(name) for name in sums]).where("lines > 0")
+    return _write_version(spark, table_dir, int(version) + 1, updated, merged + new)
 
 
 def merge_monthly_revenue(spark: SparkSession, table_dir: str, order_lines: DataFrame,
                           landing: DataFrame) -> DataFrame:
     """Monthly category revenue over base lines plus every merged delivery."""
-    state = _upsert(spark, table_dir, cleaning.complete_lines(order_lines),
-                    _new_accepted_rows(spark, landing), ["year", "month", "category"], _monthly_partial)
-    return state.select("year", "month", "category", F.col("exact_sales").cast("double").alias("total_sales"))
+    state = _merge(spark, table_dir, cleaning.complete_lines(order_lines), landing,
+                   [year_of("timestamp").alias("year"), month_of("timestamp").alias("month"), F.col("category")],
+                   {"sales": amount("price", F.col("quantity") * F.col("times"))})
+    return state.select("year", "month", "category", as_double("sales").alias("total_sales"))
 
 
 def merge_user_summary(spark: SparkSession, table_dir: str, order_lines: DataFrame,
                        landing: DataFrame) -> DataFrame:
     """Per-user purchase summary over base lines plus every merged delivery."""
-    state = _upsert(spark, table_dir, cleaning.complete_lines(order_lines),
-                    _new_accepted_rows(spark, landing), ["user_id"], _user_partial)
-    return state.select(
-        "user_id", "total_orders", F.col("exact_spent").cast("double").alias("total_spent"),
-        (F.col("exact_prices").cast("double") / F.col("total_orders")).alias("avg_order_value"))
+    state = _merge(spark, table_dir, cleaning.complete_lines(order_lines), landing, [F.col("user_id")],
+                   {"spent": amount("price", F.col("quantity") * F.col("times")), "prices": amount("price", F.col("times"))})
+    return state.select("user_id", F.col("lines").alias("total_orders"), as_double("spent").alias("total_spent"),
+                        (as_double("prices") / F.col("lines")).alias("avg_order_value"))
 
 
 def monthly_revenue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = run_dir(spark, "monthly_revenue_upsert")
     lines, landing = tables.order_lines(spark, tables_dir), tables.landing_lines(spark, tables_dir)
-    merge_monthly_revenue(spark, table, lines, landing)
-    # Merging the same deliveries again changes nothing.
     return merge_monthly_revenue(spark, table, lines, landing)
 
 
 def user_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = run_dir(spark, "user_summary_upsert")
     lines, landing = tables.order_lines(spark, tables_dir), tables.landing_lines(spark, tables_dir)
-    merge_user_summary(spark, table, lines, landing)
     return merge_user_summary(spark, table, lines, landing)
 
 

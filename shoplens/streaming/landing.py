@@ -1,8 +1,8 @@
 """Streaming load of raw CSV drops with continuously updated monthly revenue.
 
 Each micro-batch of ``landing_lines`` goes through the exactly-once load of
-``plans.ingest``: files already in the delivery log (loaded earlier, or
-re-delivered) are skipped, the rest are validated and committed. The stream's
+``plans.ingest``: later deliveries of a loaded file are skipped, an earlier one
+takes its place, and new files are validated and committed. The stream's
 checkpoint keeps the file progress, and the delivery log makes a replayed
 batch a no-op, so a restart neither skips nor repeats a file.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_of, year_of
-from shoplens.functions.money import line_value
+from shoplens.functions.money import line_value, money_sum
 from shoplens.plans import ingest
 from shoplens.plans.workspace import run_dir
 from shoplens.sources import tables
@@ -32,7 +32,7 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue and accepted lines per (year, month, category) of loaded sales."""
     return sales.groupBy(year_of("timestamp").alias("year"), month_of("timestamp").alias("month"),
                          "category").agg(
-        F.sum(line_value()).cast("double").alias("total_sales"),
+        money_sum(line_value()).alias("total_sales"),
         F.count(F.lit(1)).alias("lines"),
     )
 

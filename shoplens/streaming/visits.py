@@ -1,24 +1,23 @@
 """Streaming jobs over the click-stream: deduplication, late events and derived reports.
 
-The stream reads ``site_visits`` in arrival order. Each micro-batch:
+Each micro-batch of ``site_visits``:
 
 1. sets aside late events (more than 48 hours between event and arrival);
-2. keeps the earliest copy of each on-time event not emitted by an earlier
-   batch, and appends it to the clean ``events`` output;
-3. appends the partial aggregates of the reports asked for (hourly counts,
-   visitor-days, delivery statistics).
+2. appends the earliest copy it has of each on-time event to ``events``;
+3. appends delivery statistics, and when it first saw each event, if they are asked for.
 
-Copies of an event carry the time of that event. Earlier events are therefore
-kept by event day, and a batch looks for copies only on the days it holds.
+A batch doesn't look at earlier ones. Copies of an event can lie in any batches, so
+readers take the earliest copy of all: results are the same for any order of the
+files and any size of the batches, and the work of a batch doesn't grow with the
+events already stored.
 
 All writes of a batch commit together (see ``batch_store``), so a restart
-neither loses nor repeats an event. Report views add up the committed
-partials, which are far smaller than the events themselves.
+neither loses nor repeats an event.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import visits as visit_ops
@@ -85,90 +84,54 @@ STREAM_LATE_EVENT_REPORT_SQL = visit_ops.LATE_EVENT_REPORT_SQL
 EVENTS_SCHEMA = ("event_id bigint, session_id string, user_id bigint, event_type string, product_id bigint, "
                  "amount double, event_ts timestamp_ntz, received_at timestamp_ntz, device string, "
                  "page_url string")
-HOURLY_SCHEMA = ("window_start timestamp_ntz, event_type string, events bigint, with_user bigint, "
-                 "amount double, amounts bigint")
-USER_DAYS_SCHEMA = "day date, user_id bigint, bought int"
-DELIVERY_SCHEMA = ("day date, deliveries bigint, late bigint, clock_ahead bigint, redelivered bigint, "
-                   "max_delay_seconds bigint")
+DELIVERY_SCHEMA = "day date, deliveries bigint, late bigint, clock_ahead bigint, max_delay_micros bigint"
+ARRIVAL_SCHEMA = "event_id bigint, received_at timestamp_ntz"
 BATCH_BYTES = tables.STREAM_BATCH_BYTES
-SEEN_SCHEMA = "event_id bigint, event_day date"
 
 
-def _hourly_partials(events: DataFrame) -> DataFrame:
+def hourly_event_counts(events: DataFrame) -> DataFrame:
+    """Events, events of logged-in users and amounts per hour and event type."""
     ts = F.col("event_ts")
     start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     return events.groupBy(start.alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("user_id").alias("with_user"),
         F.sum("amount").alias("amount"),
-        F.count("amount").alias("amounts"),
-    )
-
-
-def _user_day_partials(events: DataFrame) -> DataFrame:
-    return (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy(F.to_date("event_ts").alias("day"), "user_id")
-        .agg(F.max((F.col("event_type") == "purchase").cast("int")).alias("bought"))
-    )
-
-
-def _delivery_partials(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Per arrival day statistics of a batch; a copy is redelivered unless it is the first ever."""
-    first_in_batch = Window.partitionBy("event_id").orderBy("received_at")
-    ranked = batch.withColumn("copy_no", F.row_number().over(first_in_batch))
-    known = seen.select("event_id", F.lit(True).alias("seen_before")).distinct()
-    marked = ranked.join(known, "event_id", "left")
-    redelivered = (F.col("copy_no") > 1) | F.coalesce(F.col("seen_before"), F.lit(False))
-    return marked.groupBy(F.to_date("received_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(visit_ops.is_late()).alias("late"),
-        F.count_if(F.col("event_ts") > F.col("received_at")).alias("clock_ahead"),
-        F.count_if(redelivered).alias("redelivered"),
-        F.floor(F.max(visit_ops.delay_micros()) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
-    )
+    ).select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+             "event_type", "events", "with_user", "amount")
+
+
+def _first_arrivals(copies: DataFrame) -> DataFrame:
+    return copies.groupBy("event_id").agg(F.min("received_at").alias("received_at"))
 
 
 class VisitStreamJob:
     """The click-stream job: one ``foreachBatch`` handler and the views over its outputs.
 
-    reports: the reports to keep partial results for, of ``hourly``,
-    ``user_days`` and ``deliveries``. Clean and late events are always kept.
+    deliveries: whether to keep what :meth:`late_event_report` needs.
     """
 
-    def __init__(self, spark: SparkSession, store_dir: str,
-                 reports: tuple[str, ...] = ("hourly", "user_days", "deliveries")):
+    def __init__(self, spark: SparkSession, store_dir: str, deliveries: bool = True):
         self.spark = spark
         self.store = BatchStore(spark, store_dir)
-        self.reports = reports
-
-    def _ids(self, output: str, days: list) -> DataFrame:
-        """Ids that earlier batches wrote to ``output`` for events of these days."""
-        return self.store.appended(output, SEEN_SCHEMA).where(F.col("event_day").isin(days)).select("event_id")
+        self.deliveries = deliveries
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
         attempt = self.store.new_attempt()
-        day = F.to_date("event_ts").alias("event_day")
         batch = batch.persist()
-        # One value for each calendar day.
-        days = [r.event_day for r in batch.select(day).distinct().collect()]
-        on_time = batch.where(~visit_ops.is_late())
-        fresh = visit_ops.earliest_copies(on_time).join(self._ids("events", days), "event_id", "left_anti").persist()
-        self.store.write("events", fresh.select("*", day), batch_id, attempt, by="event_day")
+        self.store.write("events", visit_ops.earliest_copies(batch.where(~visit_ops.is_late())), batch_id, attempt)
         self.store.write("late", batch.where(visit_ops.is_late()), batch_id, attempt)
-        if "hourly" in self.reports:
-            self.store.write("hourly", _hourly_partials(fresh), batch_id, attempt)
-        if "user_days" in self.reports:
-            self.store.write("user_days", _user_day_partials(fresh), batch_id, attempt)
-        if "deliveries" in self.reports:
-            seen = self._ids("seen", days)
-            self.store.write("deliveries", _delivery_partials(batch, seen), batch_id, attempt)
-            self.store.write("seen", batch.select("event_id", day).distinct().join(seen, "event_id", "left_anti"),
-                             batch_id, attempt, by="event_day")
+        if self.deliveries:
+            self.store.write("deliveries", batch.groupBy(F.to_date("received_at").alias("day")).agg(
+                F.count(F.lit(1)).alias("deliveries"),
+                F.count_if(visit_ops.is_late()).alias("late"),
+                F.count_if(F.col("event_ts") > F.col("received_at")).alias("clock_ahead"),
+                F.max(visit_ops.delay_micros()).alias("max_delay_micros"),
+            ), batch_id, attempt)
+            self.store.write("arrivals", _first_arrivals(batch), batch_id, attempt)
         self.store.commit(batch_id, attempt)
-        fresh.unpersist()
         batch.unpersist()
 
     def run(self, source: DataFrame, checkpoint: str) -> None:
@@ -177,42 +140,31 @@ class VisitStreamJob:
     # --- views over committed outputs ---------------------------------------------------
 
     def clean_events(self) -> DataFrame:
-        return self.store.appended("events", EVENTS_SCHEMA)
+        """Every on-time event once, as its earliest copy."""
+        return visit_ops.earliest_copies(self.store.appended("events", EVENTS_SCHEMA))
 
     def late_events(self) -> DataFrame:
         return self.store.appended("late", EVENTS_SCHEMA)
 
-    def hourly_event_counts(self) -> DataFrame:
-        parts = self.store.appended("hourly", HOURLY_SCHEMA)
-        return parts.groupBy("window_start", "event_type").agg(
-            F.sum("events").cast("bigint").alias("events"),
-            F.sum("with_user").cast("bigint").alias("with_user"),
-            F.when(F.sum("amounts") > 0, F.sum("amount")).alias("amount"),
-        ).select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                 "event_type", "events", "with_user", "amount")
-
-    def daily_conversion(self) -> DataFrame:
-        per_user_day = self.store.appended("user_days", USER_DAYS_SCHEMA).groupBy("day", "user_id").agg(
-            F.max("bought").alias("bought"))
-        return (
-            per_user_day.groupBy("day")
-            .agg(F.count(F.lit(1)).alias("visitors"), F.sum("bought").cast("bigint").alias("buyers"))
-            .withColumn("rate", F.col("buyers") / F.col("visitors"))
-        )
-
     def sessions(self) -> DataFrame:
         return visit_ops.sessionize(self.clean_events())
 
     def late_event_report(self) -> DataFrame:
-        return self.store.appended("deliveries", DELIVERY_SCHEMA).groupBy("day").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ["deliveries", "late", "clock_ahead", "redelivered"]],
-            F.max("max_delay_seconds").alias("max_delay_seconds"),
-        )
-
-
-def _run(spark: SparkSession, tables_dir: str, job: str, batch_bytes: int, *reports: str) -> VisitStreamJob:
+        """Deliveries per arrival day; all but the first copy of an event are redelivered."""
+        firsts = _first_arrivals(self.store.appended("arrivals", ARRIVAL_SCHEMA)).groupBy(
+            F.to_date("received_at").alias("day")).agg(F.count(F.lit(1)).alias("firsts"))
+        days = self.store.appended("deliveries", DELIVERY_SCHEMA).groupBy("day").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ["deliveries", "late", "clock_ahead"]],
+            F.max("max_delay_micros").alias("micros"))
+        return days.join(firsts, "day", "left").select(
+            "day", "deliveries", "late", "clock_ahead",
+            (F.col("deliveries") - F.coalesce("firsts", F.lit(0))).alias("redelivered"),
+            F.floor(F.col("micros") / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"))
+
+
+def _run(spark: SparkSession, tables_dir: str, job: str, batch_bytes: int, deliveries: bool = False) -> VisitStreamJob:
     base = run_dir(spark, job)
-    runner = VisitStreamJob(spark, f"{base}/store", reports)
+    runner = VisitStreamJob(spark, f"{base}/store", deliveries)
     runner.run(tables.read_table_stream(spark, tables_dir, "site_visits", batch_bytes), f"{base}/checkpoint")
     return runner
 
@@ -222,7 +174,7 @@ def stream_visit_dedup(spark: SparkSession, tables_dir: str, batch_bytes: int =
 
 
 def stream_daily_conversion(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    return _run(spark, tables_dir, "stream_daily_conversion", batch_bytes, "user_days").daily_conversion()
+    return visit_ops.daily_conversion_rate(_run(spark, tables_dir, "stream_daily_conversion", batch_bytes).clean_events())
 
 
 def stream_sessionize_visits(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -231,7 +183,7 @@ def stream_sessionize_visits(spark: SparkSession, tables_dir: str, batch_bytes:
 
 
 def stream_hourly_event_counts(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    return _run(spark, tables_dir, "stream_hourly_event_counts", batch_bytes, "hourly").hourly_event_counts()
+    return hourly_event_counts(_run(spark, tables_dir, "stream_hourly_event_counts", batch_bytes).clean_events())
 
 
 def stream_cart_abandonment(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -239,4 +191,4 @@ def stream_cart_abandonment(spark: SparkSession, tables_dir: str, batch_bytes: i
 
 
 def stream_late_event_report(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    return _run(spark, tables_dir, "stream_late_event_report", batch_bytes, "deliveries").late_event_report()
+    return _run(spark, tables_dir, "stream_late_event_report", batch_bytes, deliveries=True).late_event_report()

@@ -4,6 +4,9 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from shoplens.sources import tables
 from shoplens.streaming import landing, visits
 from shoplens.streaming.batch_store import BatchStore
@@ -29,23 +32,30 @@ def test_stream_matches_sql(spark, data_root, folder, fn, sql):
     assert_same(got, want)
 
 
-@pytest.fixture(scope="module")
-def split_tables(spark, data_root):
-    """The streamed tables in three files each."""
+TIMES = {"landing_lines": "ingested_at", "site_visits": "received_at"}
+
+
+@pytest.fixture(scope="module", params=["mixed", "latest first"])
+def split_tables(request, spark, data_root):
+    """The streamed tables in files of their own time span, the latest first, or in files that mix all times."""
     folder = tempfile.mkdtemp(prefix="shoplens-test-")
-    for name in ("landing_lines", "site_visits"):
-        spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for name, time in TIMES.items():
+        rows = spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
+        if request.param == "mixed":
+            rows.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+            continue
+        part = F.ntile(3).over(Window.orderBy(F.desc(time)))
+        parts = rows.withColumn("part", part).persist()
+        for k in (1, 2, 3):
+            parts.where(F.col("part") == k).drop("part").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        parts.unpersist()
     return folder
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_batches_add_up(spark, data_root, split_tables, fn, sql):
     """A batch for each file gives the results of one batch, with deliveries and copies spread over files."""
-    got = fn(spark, split_tables, batch_bytes=1)
-    if fn is visits.stream_visit_dedup:
-        # Which copy stays depends on the file that comes first.
-        got, sql = got.select("event_id"), f"SELECT event_id FROM ({sql})"
-    assert_same(rows_of_spark(got), rows_of_sql(duck(f"{data_root}/sf0.01"), sql))
+    assert_same(rows_of_spark(fn(spark, split_tables, batch_bytes=1)), rows_of_sql(duck(f"{data_root}/sf0.01"), sql))
 
 
 def test_stop_before_a_commit_repeats_no_event(spark, data_root, split_tables, scratch, monkeypatch):
