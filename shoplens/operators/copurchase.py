@@ -144,6 +144,13 @@ def cooccurrence_matrix(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _both_ways(pairs: DataFrame, one: str, other: str, value: str) -> DataFrame:
+    """Each pair of product_a and product_b in both orders, from a single pass over the pairs."""
+    return pairs.select(value, F.inline(F.array(*[
+        F.struct(F.col(a).alias(one), F.col(b).alias(other)) for a, b in (("product_a", "product_b"), ("product_b", "product_a"))
+    ]))).select(one, other, value)
+
+
 def product_associations(lines: DataFrame, min_users: int = 2) -> DataFrame:
     """Rules a -> b between different products bought by the same users.
 
@@ -158,14 +165,11 @@ def product_associations(lines: DataFrame, min_users: int = 2) -> DataFrame:
     popular = owners.join(buyers.where(F.col("buyers") >= min_users), "product_id", "left_semi")
     shared = (
         _same_buyer_pairs(popular).where("product_a < product_b")
-        .groupBy(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"))
+        .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("users"))
         .where(F.col("users") >= min_users)
     )
-    both_ways = shared.unionByName(
-        shared.select(F.col("consequent").alias("antecedent"),
-                      F.col("antecedent").alias("consequent"), "users")
-    )
+    both_ways = _both_ways(shared, "antecedent", "consequent", "users")
     ua = buyers.select(F.col("product_id").alias("antecedent"), F.col("buyers").alias("u_a"))
     ub = buyers.select(F.col("product_id").alias("consequent"), F.col("buyers").alias("u_b"))
     users = F.col("users").cast("double")
@@ -188,12 +192,7 @@ def product_recommendations(matrix: DataFrame, k: int = 5) -> DataFrame:
     The co-occurrence matrix is read in both directions without self-pairs. The
     rank filter becomes a per-partition top-k before the shuffle.
     """
-    off_diagonal = matrix.where(F.col("product_a") != F.col("product_b"))
-    both_ways = off_diagonal.select(
-        F.col("product_a").alias("product_id"), F.col("product_b").alias("recommended_id"), "pair_count"
-    ).unionByName(off_diagonal.select(
-        F.col("product_b").alias("product_id"), F.col("product_a").alias("recommended_id"), "pair_count"
-    ))
+    both_ways = _both_ways(matrix.where(F.col("product_a") != F.col("product_b")), "product_id", "recommended_id", "pair_count")
     ranking = Window.partitionBy("product_id").orderBy(F.desc("pair_count"), "recommended_id")
     return (
         both_ways.withColumn("rank", F.row_number().over(ranking))
