@@ -32,10 +32,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import currency_label
+from shoplens.plans.workspace import saved
 
 N_TREES = 100
 SEED = 42
 BACKTEST_ORIGINS = 6
+LEVEL_PENALTY = 0.02
+SEASON_PENALTY = 0.001
 
 
 def tree_months(n: int, n_trees: int = N_TREES, seed: int = SEED) -> list[list[int]]:
@@ -153,3 +156,46 @@ def forecast_backtest(series: DataFrame, origins: int = BACKTEST_ORIGINS, method
         .select("category", F.col("x").cast("int").alias("month_index"), "month_end", "actual",
                 "prediction", (F.col("prediction") - F.col("actual")).alias("error"))
     )
+
+
+def _trend_and_season(times: np.ndarray, at: int) -> np.ndarray:
+    """Weights of past values in a forecast by a straight line and an amount for each calendar month, fitted by least squares.
+
+    ``times`` and ``at`` count months. Slight penalties keep the line level and the
+    amounts at zero as long as there is too little past to tell.
+    """
+    def terms(t: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(t)), (t - at) / 12, t[:, None] % 12 == np.arange(12)]).astype(float)
+
+    past = terms(times)
+    penalty = np.diag([0.0, LEVEL_PENALTY, *[SEASON_PENALTY] * 12])
+    return (terms(np.array([at])) @ np.linalg.solve(past.T @ past + penalty, past.T))[0]
+
+
+def seasonal_forecast(series: DataFrame, origins: int = BACKTEST_ORIGINS, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
+    """Forecasts that follow trend and season, beside the forest's, for each category's last months and the next one.
+
+    Each month is predicted from the months before it. A month that nobody sold in
+    is missing from the series but keeps its place in the calendar. Both models are
+    weighted sums of past values with the same weights for every category, so one
+    pass over the monthly series gives all predictions.
+    """
+    series = saved(series, "forecast")
+    # One row per calendar month.
+    ends = [r.month_end for r in series.select("month_end").distinct().orderBy("month_end").collect()]
+    times = np.array([m.year * 12 + m.month - 1 for m in ends])
+    sizes = [n for n in range(max(len(ends) - origins, 2), len(ends) + 1) if len(ends)]
+    rows = [(n, j, float(w)) for n in sizes
+            for j, w in enumerate(_trend_and_season(times[:n], times[n] if n < len(ends) else times[-1] + 1))]
+    spark = series.sparkSession
+    forest = forest_weights(spark.createDataFrame([(n, n) for n in sizes], "n_fit int, x int"), n_trees, seed)
+    weights = spark.createDataFrame(rows, "n_fit int, j int, weight double").join(forest, ["n_fit", "j"], "left")
+    past = series.select("category", F.col("month_index").alias("j"), F.col("price_sum").alias("y"))
+    # The weight table is bounded by months x months (see module notes).
+    predicted = past.join(F.broadcast(weights), "j").groupBy("category", "n_fit").agg(
+        F.sum(F.col("y") * F.col("weight")).alias("prediction"),
+        (F.coalesce(F.sum(F.col("y") * F.col("trees")), F.lit(0.0)) / n_trees).alias("forest_prediction"))
+    actual = series.select("category", F.col("month_index").alias("n_fit"), "month_end", F.col("price_sum").alias("actual"))
+    following = F.last_day(F.add_months(F.lit(ends[-1] if ends else None).cast("date"), 1))
+    return predicted.join(actual, ["category", "n_fit"], "left").select(
+        "category", F.coalesce("month_end", following).alias("month_end"), "actual", "prediction", "forest_prediction")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (
-    approx, catalog, cleaning, copurchase, customers, forecast, repurchase, sales, timeseries, visits,
+    approx, catalog, cleaning, copurchase, customers, forecast, repurchase, sales, segments, sequences, timeseries,
+    visits,
 )
 from shoplens.operators import landing as landing_ops
 from shoplens.sources import tables
@@ -267,6 +268,14 @@ def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copurchase.recommendation_backtest(_complete(spark, tables_dir))
 
 
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.purchase_sequences(_complete(spark, tables_dir))
+
+
+def value_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.value_tier_history(_complete(spark, tables_dir))
+
+
 # --- forecasting ------------------------------------------------------------------------
 
 def forecast_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,6 +286,10 @@ def next_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.next_month_forecast(forecast_curve(spark, tables_dir))
 
 
+def seasonal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.seasonal_forecast(dense_monthly_series(spark, tables_dir))
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_backtest(dense_monthly_series(spark, tables_dir))
 

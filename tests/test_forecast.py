@@ -1,9 +1,11 @@
 """The relational forest equals a tree-by-tree forest and stays near its exact expectation."""
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import forecast
 from shoplens.plans import reports
@@ -113,3 +115,37 @@ def test_label_and_constant_series(spark):
     assert out["Books"].forecast == 1234.505
     assert out["Books"].label == "Books: $1,234.51"
     assert 1.0 <= out["Toys"].forecast <= 5.0
+
+
+def monthly(spark, values, start=2021 * 12):
+    """A dense series of one category; None is a month that nobody sold in."""
+    ends = [dt.date((start + k + 1) // 12, (start + k + 1) % 12 + 1, 1) - dt.timedelta(days=1) for k in range(len(values))]
+    rows = [(end, value) for end, value in zip(ends, values) if value is not None]
+    return spark.createDataFrame([("a", end, k, float(v)) for k, (end, v) in enumerate(rows)],
+                                 "category string, month_end date, month_index int, price_sum double")
+
+
+def test_seasonal_forecast_continues_line_and_season(spark):
+    values = [1000 + 7 * k + 400 * (k % 12 == 11) - 90 * (k % 12 == 2) for k in range(33)]
+    gap = [None if k == 19 else v for k, v in enumerate(values[:-1])]
+    got = {r.month_end: r for r in forecast.seasonal_forecast(monthly(spark, gap)).collect()}
+    assert len(got) == 7 and sum(r.actual is None for r in got.values()) == 1
+    future = max(got)
+    assert got[future].actual is None and abs(got[future].prediction - values[-1]) < 0.01 * max(values)
+    assert all(abs(r.prediction - r.actual) < 0.01 * max(values) for end, r in got.items() if end != future)
+
+
+def test_seasonal_forecast_ignores_later_months_and_beats_the_forest(spark, sf001):
+    series = reports.dense_monthly_series(spark, sf001)
+    got = {(r.category, r.month_end): r for r in forecast.seasonal_forecast(series).collect()}
+    last = max(end for _, end in got)
+    earlier = series.where(F.col("month_end") < F.add_months(F.lit(last), -3))
+    for r in forecast.seasonal_forecast(earlier).collect():
+        if (r.category, r.month_end) in got:
+            assert math.isclose(r.prediction, got[r.category, r.month_end].prediction, rel_tol=1e-9, abs_tol=1e-6)
+    backtest = {(r.category, r.month_end): r.prediction for r in forecast.forecast_backtest(series).collect()}
+    known = [r for r in got.values() if r.actual is not None]
+    assert all(math.isclose(r.forest_prediction, backtest[r.category, r.month_end], abs_tol=1e-6) for r in known) and len(known) == len(backtest)
+    error = lambda name: sum(abs(r[name] - r.actual) for r in known)
+    assert error("prediction") < error("forest_prediction")
+    assert forecast.seasonal_forecast(series.limit(0)).collect() == []
