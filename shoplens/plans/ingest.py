@@ -171,8 +171,8 @@ def _changes(spark: SparkSession, store_dir: str, merged: list[str], new: list[s
     return added.unionByName(gone.withColumn("times", F.lit(-1)))
 
 
-def _merge(spark: SparkSession, table_dir: str, base_rows: DataFrame, landing: DataFrame,
-           keys: list[str | Column], sums: dict[str, Column]) -> DataFrame:
+def merge_summary(spark: SparkSession, table_dir: str, base_rows: DataFrame, landing: DataFrame,
+                  keys: list[str | Column], sums: dict[str, Column]) -> DataFrame:
     """Create the summary from ``base_rows`` if it doesn't exist, load new lines and merge what they change.
 
     sums: the summary's amounts per row. ``lines`` counts the rows of a key; a key that loses all is left out.
@@ -199,17 +199,17 @@ def _merge(spark: SparkSession, table_dir: str, base_rows: DataFrame, landing: D
 def merge_monthly_revenue(spark: SparkSession, table_dir: str, order_lines: DataFrame,
                           landing: DataFrame) -> DataFrame:
     """Monthly category revenue over base lines plus every merged delivery."""
-    state = _merge(spark, table_dir, cleaning.complete_lines(order_lines), landing,
-                   [year_of("timestamp").alias("year"), month_of("timestamp").alias("month"), F.col("category")],
-                   {"sales": amount("price", F.col("quantity") * F.col("times"))})
+    state = merge_summary(spark, table_dir, cleaning.complete_lines(order_lines), landing,
+                          [year_of("timestamp").alias("year"), month_of("timestamp").alias("month"), F.col("category")],
+                          {"sales": amount("price", F.col("quantity") * F.col("times"))})
     return state.select("year", "month", "category", as_double("sales").alias("total_sales"))
 
 
 def merge_user_summary(spark: SparkSession, table_dir: str, order_lines: DataFrame,
                        landing: DataFrame) -> DataFrame:
     """Per-user purchase summary over base lines plus every merged delivery."""
-    state = _merge(spark, table_dir, cleaning.complete_lines(order_lines), landing, [F.col("user_id")],
-                   {"spent": amount("price", F.col("quantity") * F.col("times")), "prices": amount("price", F.col("times"))})
+    state = merge_summary(spark, table_dir, cleaning.complete_lines(order_lines), landing, [F.col("user_id")],
+                          {"spent": amount("price", F.col("quantity") * F.col("times")), "prices": amount("price", F.col("times"))})
     return state.select("user_id", F.col("lines").alias("total_orders"), as_double("spent").alias("total_spent"),
                         (as_double("prices") / F.col("lines")).alias("avg_order_value"))
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import cleaning, copurchase, customers, sales, segments, visits
+from shoplens.operators import cleaning, copurchase, customer_groups, customers, sales, segments, visits
 from shoplens.operators import landing as landing_ops
 from shoplens.plans.workspace import run_dir
 from shoplens.sources import files, tables
@@ -234,3 +234,25 @@ def run_insights_report(spark: SparkSession, tables_dir: str, out_dir: str) -> d
 
 def insights_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_insights_report(spark, tables_dir, run_dir(spark, "insights_report"))["figures"])
+
+
+# --- exchange with other systems --------------------------------------------------------
+
+
+def run_sales_csv_exchange(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the sales table as header CSV files, and the column types that a reader would infer from them."""
+    paths = {"lines": f"{out_dir}/order_lines.csv", "inferred": f"{out_dir}/inferred_types"}
+    files.write_exact_csv(tables.order_lines(spark, tables_dir), paths["lines"])
+    inferred = files.read_csv_inferred(spark, paths["lines"], multiLine=True, escape='"', lineSep="\n")
+    files.write_parquet(spark.createDataFrame(inferred.dtypes, "column_name string, inferred_type string"), paths["inferred"])
+    return paths
+
+
+def sales_csv_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = run_sales_csv_exchange(spark, tables_dir, run_dir(spark, "sales_csv_exchange"))
+    return files.read_exact_csv(spark, paths["lines"], tables.ORDER_LINES_SCHEMA)
+
+
+def customer_group_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    summary = sales.user_purchase_summary(cleaning.complete_lines(tables.order_lines(spark, tables_dir)))
+    return customer_groups.customer_groups(tables.shop_users(spark, tables_dir), summary)

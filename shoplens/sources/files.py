@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.parsing import typed_double, typed_integer, typed_timestamp
@@ -19,9 +20,28 @@ from shoplens.functions.parsing import typed_double, typed_integer, typed_timest
 AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+# Any text survives: quotes are doubled, and line breaks inside quotes belong to the text.
+EXACT = {"header": True, "escape": '"', "lineSep": "\n", **AS_WRITTEN}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """A header CSV with column types inferred from the values (one extra pass over the data)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.options(header=True, inferSchema=True, **options).csv(path)
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """A folder of header CSV files that :func:`read_exact_csv` turns back into the same rows; replaces an earlier version.
+
+    Every value is written with all its digits. NULL is an empty cell, empty text a pair of quotes.
+    """
+    df.select(*[F.col(c).cast("string") for c in df.columns]).write.mode("overwrite").options(**EXACT).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from header CSV files, found by their names; text is taken as it is."""
+    # Empty cells are read as a code point that is no character, so that they differ from empty text.
+    text = spark.read.options(multiLine=True, nullValue="\uffff", **EXACT).csv(path)
+    return text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
