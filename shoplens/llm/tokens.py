@@ -21,8 +21,7 @@ class Encoder:
     """Encodes texts with tiktoken, and those it can't take with the slower tokenizers library.
 
     tokenizer_dir: folder that holds the vocabulary as ``byte_bpe_50k.json`` and,
-    as ranks, ``byte_bpe_50k.tiktoken``. Both give the same ids. Strings of special
-    tokens count as ordinary text.
+    as ranks, ``byte_bpe_50k.tiktoken``. Both give the same ids.
     """
 
     def __init__(self, tokenizer_dir: str):
@@ -31,11 +30,16 @@ class Encoder:
 
         self.any_text = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
         self.any_text.encode_special_tokens = True
+        self.with_specials = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+        self.specials = [t.content for t in self.with_specials.get_added_tokens_decoder().values()]
         with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str, specials: bool = False) -> np.ndarray:
+        """The ids of a text. The name of a special token is ordinary text, or that token's id with ``specials``."""
+        if specials and any(name in text for name in self.specials):
+            return np.array(self.with_specials.encode(text, add_special_tokens=False).ids, np.uint16)
         if LONG_SPACE.search(text):
             return np.array(self.any_text.encode(text, add_special_tokens=False).ids, np.uint16)
         return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.uint16)

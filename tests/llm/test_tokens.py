@@ -32,6 +32,12 @@ def test_written_cases(library):
     ])
 
 
+def test_special_tokens():
+    library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    for text in ("a<|endoftext|>b", "<|endoftext|>", "a<|endoftext|", "plain", " <|endoftext|><|endoftext|> "):
+        assert encoder(FOLDER).encode(text, specials=True).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab's tremdlv \n\t1 2.,é! ’Ω\0"), max_size=40), max_size=6))
 def test_generated_texts(library, texts):
