@@ -1,9 +1,9 @@
 """Languages of texts from several pieces of evidence.
 
 The letters of a text give a likelihood for each language. The language that its
-markup declares, the suffix of its address and its host each add their own: how
-often texts with that declaration, suffix or host turned out to be in a language,
-counted over the whole corpus. Rare hosts lean on their suffix, and rare suffixes
+markup declares adds how often texts in each language declare it. Its host and the
+suffix of its address tell which languages to expect: those that texts from there
+turned out to be in, counted over the whole corpus. Rare hosts lean on their suffix, and rare suffixes
 on the corpus (hierarchical smoothing), so one document does not decide for a host.
 """
 
@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import documents, table
+from shoplens.llm.corpus import documents, table, text_slices
 from shoplens.plans.workspace import saved
 
 ROWS_PER_LANGUAGE = 2000
-TRAINING_CHARS = 4000
 GRAM_BITS = 16
 BATCH_BYTES = 500_000
 PRIOR_WEIGHT = 5.0
@@ -52,7 +51,7 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             codes, useful = gram_codes(np.frombuffer(f"{text}   ".encode(), np.uint8))
-            np.add.at(counts.setdefault(language, np.zeros(1 << GRAM_BITS, np.int64)), codes[useful], 1)
+            counts[language] = counts.get(language, 0) + np.bincount(codes[useful], minlength=1 << GRAM_BITS)
     for language, own in counts.items():
         found = np.flatnonzero(own)
         yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(found), pa.string()), "code": found, "n": own[found]})
@@ -71,7 +70,7 @@ def letter_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
         return [], np.zeros((1 << GRAM_BITS, 0), np.float32)
     size = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("lang"))
     sample = known.where(F.pmod(F.xxhash64("doc_id", "text"), size) < ROWS_PER_LANGUAGE)
-    counted = sample.select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text")).mapInArrow(
+    counted = sample.select("lang", "text").mapInArrow(
         _count_task, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), 1 << GRAM_BITS), 0.05)
     places = {language: k for k, language in enumerate(languages)}
@@ -82,25 +81,17 @@ def letter_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 def _score_task(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     weights = model.value
-    for batch in batches:
+    for batch in text_slices(batches, 1, BATCH_BYTES):
         raw = [(t or "").encode() + b"   " for t in batch.column("text").to_pylist()]
-        scores, letters, at = [], [], 0
-        while at < len(raw):
-            end, size = at, 0
-            while end < len(raw) and size < BATCH_BYTES:
-                size += len(raw[end])
-                end += 1
-            codes, useful = gram_codes(np.frombuffer(b"".join(raw[at:end]), np.uint8))
-            starts = np.cumsum([0, *(len(r) for r in raw[at : end - 1])])
-            letters.append(np.add.reduceat(useful, starts, dtype=np.int64))
-            own = np.where(useful[:, None], weights[codes], 0)
-            scores.append(np.add.reduceat(own, starts, axis=0, dtype=np.float64))
-            at = end
-        flat = np.concatenate([*scores, np.zeros((0, weights.shape[1]))])
+        codes, useful = gram_codes(np.frombuffer(b"".join(raw), np.uint8))
+        rows = np.repeat(np.arange(len(raw)), [len(r) for r in raw])[: len(codes)][useful]
+        codes, fit = codes[useful], np.zeros((weights.shape[1], len(raw)))
+        for at in range(0, len(codes), BATCH_BYTES):
+            part = slice(at, at + BATCH_BYTES)
+            for own, of_language in zip(fit, weights[codes[part]].T):
+                own += np.bincount(rows[part], of_language, len(raw))
         yield pa.RecordBatch.from_arrays([
-            *batch.columns,
-            pa.array(list(flat), pa.list_(pa.float64())),
-            pa.array(np.concatenate([*letters, np.zeros(0, np.int64)]), pa.int64()),
+            *batch.columns, pa.array(list(fit.T), pa.list_(pa.float64())), pa.array(np.bincount(rows, minlength=len(raw)), pa.int64()),
         ], names=[*batch.schema.names, "fit", "letters"])
 
 
@@ -120,6 +111,18 @@ def _shares(rows: DataFrame, keys: list[str], languages: list[str], above: DataF
     ]).alias("shares"))
 
 
+def _likelihoods(rows: DataFrame, key: str, languages: list[str]) -> DataFrame:
+    """For each value of ``key``, how often texts in every language have it; rare languages lean on all texts."""
+    number = lambda k: F.sum(F.when(F.col("guess") == k, 1.0).otherwise(0.0))
+    told = rows.where(F.col(key).isNotNull() & F.col("guess").isNotNull())
+    whole = told.agg(F.array(*[number(k) for k in range(len(languages))]).alias("all_texts"))
+    counts = told.groupBy(key).agg(F.array(*[number(k) for k in range(len(languages))]).alias("texts"))
+    everything = lambda column: F.aggregate(column, F.lit(0.0), lambda total, n: total + n)
+    # One row with a number for each language.
+    return counts.crossJoin(F.broadcast(whole)).select(key, F.zip_with("texts", "all_texts", lambda n, of: (
+        (n + PRIOR_WEIGHT * everything("texts") / everything("all_texts")) / (of + PRIOR_WEIGHT))).alias("likelihoods"))
+
+
 def identify(docs: DataFrame, key: str, evidence: dict[str, Column], labelled: DataFrame) -> DataFrame:
     """The most likely language of every text.
 
@@ -148,12 +151,12 @@ def identify(docs: DataFrame, key: str, evidence: dict[str, Column], labelled: D
     whole = _shares(scored.where("guess is not null").withColumn("all", F.lit(1)), ["all"], languages, None)
     by_suffix = _shares(scored.withColumns({"all": F.lit(1), "suffix": F.coalesce("suffix", F.lit(""))}), ["all", "suffix"], languages, whole.withColumnRenamed("shares", "above"))
     hosts = _shares(scored.withColumn("suffix", F.coalesce("suffix", F.lit(""))), ["suffix", "host"], languages, by_suffix.select("suffix", F.col("shares").alias("above")))
-    declared = _shares(scored, ["declared"], languages, None)
+    declared = _likelihoods(scored, "declared", languages)
 
     rows = scored.withColumn("suffix", F.coalesce("suffix", F.lit(""))).join(
         hosts.withColumnRenamed("shares", "of_host"), ["suffix", "host"], "left").join(
         by_suffix.select("suffix", F.col("shares").alias("of_suffix")), "suffix", "left").join(
-        declared.withColumnRenamed("shares", "of_declared"), "declared", "left")
+        declared.withColumnRenamed("likelihoods", "of_declared"), "declared", "left")
     prior = F.coalesce("of_host", "of_suffix", F.array(*[F.lit(1 / len(languages))] * len(languages)))
     told = F.coalesce("of_declared", F.array(*[F.lit(1.0)] * len(languages)))
     # Text evidence is capped so that it stays comparable with the rest; the order of the languages is kept.

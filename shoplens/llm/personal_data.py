@@ -36,15 +36,34 @@ CANDIDATES = {
 OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
 CONTEXT_CHARS = 32
-PERSONAL_WORDS = r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact|reach|text|mail|e-mail|email|write|ssn|social security|insurance)\b"
-OTHER_WORDS = r"(?i)\b(?:order|invoice|part|item|sku|isbn|version|page|section|serial|model|ticket|case|figure|table)\b"
+# Words in English, German, French and Spanish that come before personal data, and before other numbers.
+PERSONAL_WORDS = (
+    r"(?iU)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact|reach|text|mail|e-mail|email|write|ssn|social security|insurance|"
+    r"telefon|anrufen|handy|mobil|kontakt|schreiben|versicherung|téléphone|appeler|portable|courriel|écrire|joindre|sécurité sociale|"
+    r"teléfono|llamar|llame|móvil|correo|escribir|contacto|seguro social)\b"
+)
+OTHER_WORDS = (
+    r"(?iU)\b(?:order|invoice|part|item|sku|isbn|version|page|section|serial|model|ticket|case|figure|table|tracking|account|"
+    r"bestellung|rechnung|artikel|seite|modell|konto|commande|facture|article|modèle|compte|pedido|factura|artículo|página|modelo|cuenta)\b"
+)
 # Area codes that belong to services, not persons, and endings of mail hosts.
 SERVICE_CODES = "800 822 833 844 855 866 877 888 900".split()
-HOST_ENDINGS = "com org net edu gov info io co de fr es it nl uk eu ch at be us ca".split()
+# Endings of mail hosts: any country's two letters, or one of these.
+HOST_ENDING = "[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|mobi|online|site|shop|store|cloud|email|dev|app|tech"
 LABELERS = ("shape", "gazetteer", "context")
 EM_STEPS = 50
+# How often each labeler is expected to cast each vote on personal and on other data, before the corpus tells.
+# Many numbers have a fitting shape, so a yes from there says little.
+EXPECTED_VOTES = {
+    "shape": {True: {1: 0.9, 0: 0.05, -1: 0.05}, False: {1: 0.5, 0: 0.05, -1: 0.45}},
+    "gazetteer": {True: {1: 0.6, 0: 0.3, -1: 0.1}, False: {1: 0.1, 0: 0.3, -1: 0.6}},
+    "context": {True: {1: 0.6, 0: 0.3, -1: 0.1}, False: {1: 0.1, 0: 0.3, -1: 0.6}},
+}
+EXPECTED_WEIGHT = 10
+BASE_RATE = "base rate"
 
 MARK, STAND_IN = "\x01", "\x02"
+PIECES_AT_ONCE = 512
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
@@ -53,16 +72,23 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     Marks set around the matches cut the text into pieces, every other of which is a match.
     """
     pieces = F.split(F.regexp_replace(F.translate(text, MARK, STAND_IN), f"({pattern})", f"{MARK}$1{MARK}"), MARK)
-    return F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.array().cast("array<struct<kind: string, start: int, end: int, found: string>>").alias("spans")),
-        lambda done, piece: F.struct(
+    none = F.array().cast("array<struct<kind: string, start: int, end: int, found: string>>")
+
+    def placed(some: Column) -> Column:
+        """Length of some pieces, of which the second, fourth ... are matches, and the matches' places among them."""
+        return F.aggregate(some, F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), none.alias("spans")), lambda done, piece: F.struct(
             (done["at"] + F.length(piece)).alias("at"), (~done["hit"]).alias("hit"),
             F.when(done["hit"], F.array_append(done["spans"], F.struct(
                 F.lit(kind).alias("kind"), done["at"].alias("start"), (done["at"] + F.length(piece)).alias("end"), piece.alias("found")
-            ))).otherwise(done["spans"]).alias("spans"),
-        ),
-        lambda done: done["spans"],
-    )
+            ))).otherwise(done["spans"]).alias("spans")))
+
+    # Adding to an array copies it, so long texts are put together from blocks.
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pieces), F.lit(1)), F.lit(PIECES_AT_ONCE)), lambda first: placed(F.slice(pieces, first, PIECES_AT_ONCE)))
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda done, block: F.struct(
+        (done["at"] + block["at"]).alias("at"),
+        F.concat(done["spans"], F.transform(block["spans"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["found"].alias("found")))).alias("spans"),
+    ), lambda done: done["spans"])
 
 
 def luhn(digits: Column) -> Column:
@@ -97,7 +123,7 @@ def _votes(c: Column) -> Column:
     shape = F.when(c["kind"] == "national_phone", F.when(c["found"].rlike(r"^\(?[2-9][0-9]{2}\)?[\x20.-]+[2-9]"), 1).otherwise(-1)).when(
         c["kind"] == "person_number", F.when(c["found"].rlike(r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)"), 1).otherwise(-1)).otherwise(1)
     gazetteer = F.when(c["kind"] == "national_phone", F.when(code.isin(SERVICE_CODES), -1).otherwise(0)).when(
-        c["kind"] == "spelt_email", F.when(ending.isin(HOST_ENDINGS), 1).otherwise(-1)).otherwise(0)
+        c["kind"] == "spelt_email", F.when(ending.rlike(f"^(?:{HOST_ENDING})$"), 1).otherwise(-1)).otherwise(0)
     context = F.when(c["before"].rlike(PERSONAL_WORDS), 1).when(c["before"].rlike(OTHER_WORDS), -1).otherwise(0)
     return F.struct(*[vote.cast("int").alias(name) for name, vote in zip(LABELERS, (shape, gazetteer, context))])
 
@@ -115,32 +141,45 @@ def estimated_labels(votes: dict[tuple[int, ...], int]) -> dict[tuple[int, ...],
     """How likely each pattern of votes means personal data.
 
     votes: number of candidates with each pattern; three labelers with three
-    votes leave 27 patterns at most. A labeler's reliability is how often its
-    votes agree with the labels that all of them suggest.
+    votes leave 27 patterns at most. A labeler's reliability is how often it casts
+    each vote on personal data and how often on other data. One that says yes to
+    everything says it to both alike, and so has no weight.
     """
-    trust = [0.8] * len(LABELERS)
-    share, likely = 0.5, {}
+    cast = {side: [dict(EXPECTED_VOTES[name][side]) for name in LABELERS] for side in (True, False)}
+    share, likely, total = 0.5, {}, sum(votes.values())
     for _ in range(EM_STEPS):
         for pattern in votes:
-            odds = log(share / (1 - share)) + sum(v * log(t / (1 - t)) for v, t in zip(pattern, trust))
+            odds = log(share / (1 - share)) + sum(log(cast[True][k][v] / cast[False][k][v]) for k, v in enumerate(pattern))
             likely[pattern] = 1 / (1 + exp(-odds))
-        total = sum(votes.values())
-        share = (1 + sum(n * likely[p] for p, n in votes.items())) / (2 + total)
-        for k in range(len(LABELERS)):
-            cast = sum(n for p, n in votes.items() if p[k])
-            right = sum(n * (likely[p] if p[k] > 0 else 1 - likely[p]) for p, n in votes.items() if p[k])
-            trust[k] = min(max((8 + right) / (10 + cast), 0.55), 0.99)
+        # Each pattern counts for its likelier side: a rare side would dissolve in the other if both shared every pattern.
+        weight = {True: {p: float(x > 0.5) for p, x in likely.items()}, False: {p: float(x <= 0.5) for p, x in likely.items()}}
+        share = (1 + sum(n * weight[True][p] for p, n in votes.items())) / (2 + total)
+        for side, own in weight.items():
+            size = sum(n * own[p] for p, n in votes.items())
+            for k, name in enumerate(LABELERS):
+                for v, expected in EXPECTED_VOTES[name][side].items():
+                    seen = sum(n * own[p] for p, n in votes.items() if p[k] == v)
+                    cast[side][k][v] = (EXPECTED_WEIGHT * expected + seen) / (EXPECTED_WEIGHT + size)
     return likely
 
 
 def feature_weights(counted: list[tuple[str, tuple[int, ...], int]], likely: dict[tuple[int, ...], float]) -> dict[str, float]:
-    """Log odds of personal data for every feature, from (feature, votes, candidates) counts and estimated labels."""
+    """What every feature adds to the log odds of personal data, from (feature, votes, candidates) counts and estimated labels.
+
+    The base rate counts once, under ``BASE_RATE``; a feature adds how much more
+    frequent it is among personal data than among the rest.
+    """
     personal: dict[str, float] = {}
-    other: dict[str, float] = {}
+    every: dict[str, int] = {}
     for feature, votes, n in counted:
-        personal[feature] = personal.get(feature, 0.5) + n * likely[votes]
-        other[feature] = other.get(feature, 0.5) + n * (1 - likely[votes])
-    return {feature: log(personal[feature] / other[feature]) for feature in personal}
+        personal[feature] = personal.get(feature, 0) + n * likely[votes]
+        every[feature] = every.get(feature, 0) + n
+    # Each candidate has one of the kinds as a feature.
+    total, found = (sum(n for f, n in side.items() if f in CANDIDATES) for side in (every, personal))
+    # A feature that is rare on one side leans on its share of all candidates.
+    share = lambda n, of, f: (n + every[f] / total) / (of + 1)
+    return {BASE_RATE: log((found + 1) / (total - found + 1))} | {
+        f: log(share(personal[f], found, f) / share(n - personal[f], total - found, f)) for f, n in every.items()}
 
 
 def train(candidates: DataFrame) -> dict[str, float]:
@@ -185,7 +224,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["votes"].alias("votes"), _features(s).alias("features")
         )).alias("proposed")), "personal-data")
     weights = F.from_json(F.lit(json.dumps(train(found.select(F.inline("proposed"))))), "map<string, double>")
-    score = lambda s: F.aggregate(s["features"], F.lit(0.0), lambda total, f: total + F.coalesce(F.try_element_at(weights, f), F.lit(0.0)))
+    score = lambda s: F.aggregate(s["features"], F.coalesce(F.try_element_at(weights, F.lit(BASE_RATE)), F.lit(0.0)), lambda total, f: total + F.coalesce(F.try_element_at(weights, f), F.lit(0.0)))
     return found.select("doc_id", "base", F.transform(F.filter("proposed", lambda s: score(s) > 0), place).alias("added"))
 
 

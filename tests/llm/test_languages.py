@@ -35,6 +35,26 @@ def test_evidence_decides_where_text_does_not(spark):
     assert {r.language for r in identify(docs, "doc_id", evidence, docs.limit(0)).collect()} == {"und"}
 
 
+def test_declarations_count_by_how_often_each_language_makes_them(spark):
+    rows = [(k, "the cat sat on the mat and the dog", "en") for k in range(400)]
+    rows += [(k, "le chat est sur la table avec le chien", "fr") for k in range(400, 404)] + [(404, "", "fr"), (405, "", "en"), (406, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit(None).cast("string"))
+    found = {r.doc_id: r for r in document_languages(docs).where("doc_id >= 400").collect()}
+    assert [found[k].language for k in range(400, 407)] == ["fr"] * 5 + ["en"] * 2
+    # By Bayes' rule: 404 texts, 4 of them French and all French ones declared; each count leans on all texts by 5.
+    prior = {"en": (400 + 2.5) / 409, "fr": (4 + 2.5) / 409}
+    prior = {k: ((400 if k == "en" else 4) + 5 * p) / 409 for k, p in prior.items()}
+    says = {"en": (0 + 5 * 4 / 404) / 405, "fr": (4 + 5 * 4 / 404) / 9}
+    weight = {k: prior[k] * says[k] for k in prior}
+    assert abs(found[404].probability - weight["fr"] / sum(weight.values())) < 0.01
+
+
+def test_one_very_long_text(spark):
+    docs = spark.createDataFrame([(1, "the cat sat on the mat " * 100_000, "en"), (2, "le chat est sur la table " * 50, "fr")], "doc_id long, text string, lang string")
+    got = document_languages(docs.withColumn("source", F.lit("a"))).collect()
+    assert {r.doc_id: r.language for r in got} == {1: "en", 2: "fr"}
+
+
 def test_rare_language_at_the_end_of_a_sorted_table(spark):
     text = F.when(F.col("id") < 9000, "the cat sat on the mat and the dog ran after it").otherwise("le chat est sur la table avec le chien de la maison")
     docs = spark.range(0, 9020, 1, 1).select(

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from shoplens.llm.corpus import documents
 from shoplens.llm.personal_data import corpus_personal_data, estimated_labels, find_personal_data
@@ -52,6 +53,20 @@ def test_added_spans_and_long_runs(spark):
     assert find_personal_data(docs.limit(0)).collect() == []
 
 
+def test_context_outvotes_shape(spark):
+    # Made-up numbers for the test.
+    texts = [f"order 413-555-{k:04} shipped" for k in range(1000, 3000)] + [f"phone 413-555-{k:04}" for k in range(3000, 3020)]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("size(added) > 0").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(2000, 2020))
+
+
+def test_many_addresses_in_one_text(spark):
+    text = "me@mail.example.org " * 40_000
+    start = time.time()
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.start, s.end) for s in row.base] == [(20 * k, 20 * k + 19) for k in range(40_000)] and time.time() - start < 60
+
+
 def test_reliable_labelers_outvote_others():
     likely = estimated_labels({(1, 1, 1): 500, (-1, -1, -1): 500, (1, 1, -1): 40, (-1, -1, 1): 40})
     assert likely[1, 1, 1] > likely[1, 1, -1] > 0.5 > likely[-1, -1, 1] > likely[-1, -1, -1]
