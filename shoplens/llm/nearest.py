@@ -30,6 +30,7 @@ QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
 FIRST_LOOK = 64
 EXACT_DOUBLE = 2.0**53
+DIGIT = (1 << 62) - 1
 
 
 def far_apart(sample: np.ndarray, n: int) -> np.ndarray:
@@ -37,7 +38,8 @@ def far_apart(sample: np.ndarray, n: int) -> np.ndarray:
     chosen = sample[:1]
     far = np.full(len(sample), np.inf)
     while len(chosen) < min(n, len(sample)):
-        far = np.minimum(far, ((sample - chosen[-1]) ** 2).sum(1))
+        with np.errstate(over="ignore"):
+            far = np.minimum(far, ((sample - chosen[-1]) ** 2).sum(1))
         if far.max() == 0:
             break
         chosen = np.vstack([chosen, sample[far.argmax()]])
@@ -54,12 +56,22 @@ def _distance_task(batches: Iterator[pd.DataFrame], pivots: dict[int, np.ndarray
             yield own.assign(away=list(away))
 
 
-def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number vectors."""
-    if not vectors.size or np.abs(vectors).max() * np.abs(query).max() * len(query) < EXACT_DOUBLE:
-        return (vectors @ query).astype(np.int64)
+def products(vectors: np.ndarray, query: np.ndarray) -> list[int]:
+    """Exact inner products of whole-number vectors of any size."""
+    small = np.abs(vectors).max(1, initial=0) * np.abs(query).max(initial=0) * len(query) < EXACT_DOUBLE
+    if small.all():
+        return (vectors @ query).astype(np.int64).tolist()
     whole = [int(x) for x in query]
-    return np.array([sum(int(a) * b for a, b in zip(v, whole)) for v in vectors], object)
+    return [sum(int(a) * b for a, b in zip(v, whole)) for v in vectors]
+
+
+def digits(score: int) -> list[int]:
+    """A list of 64-bit numbers that sorts like the score, however large it is."""
+    sign, rest, out = -1 if score < 0 else 1, abs(score), []
+    while rest:
+        out.append(sign * (rest & DIGIT))
+        rest >>= DIGIT.bit_length()
+    return [sign * len(out), *reversed(out)]
 
 
 def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -67,22 +79,25 @@ def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
     out = []
     if len(queries) and len(rows):
         vectors, away, ids = np.stack(rows["vector"].to_numpy()), np.stack(rows["away"].to_numpy()).T.copy(), rows["vec_id"].to_numpy()
-        lengths = (vectors**2).sum(1)
-        for query_id, query, own_away in zip(queries["vec_id"], queries["vector"], queries["away"]):
-            nearest = np.zeros(len(rows))
-            for to_rows, to_query in zip(away, own_away):
-                np.maximum(nearest, np.abs(to_rows - to_query), out=nearest)
-            most = (lengths + (query**2).sum() - (nearest * (1 - 1e-9)) ** 2) / 2 * (1 + 1e-9) + 1
-            most[ids == query_id] = -np.inf
-            order = np.argsort(-most)
-            at, size, best = 0, FIRST_LOOK, []
-            while at < len(order) and most[order[at]] > -np.inf and (len(best) < k or most[order[at]] >= -best[k - 1][0]):
-                look = order[at : at + size]
-                look = look[most[look] > -np.inf]
-                best = sorted([*best, *zip((-products(vectors[look], query)).tolist(), ids[look].tolist())])[:k]
-                at, size = at + size, size * 2
-            out += [(query_id, other, -score) for score, other in best]
-    return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+        with np.errstate(over="ignore", invalid="ignore"):
+            lengths = (vectors**2).sum(1)
+            for query_id, query, own_away in zip(queries["vec_id"], queries["vector"], queries["away"]):
+                nearest = np.zeros(len(rows))
+                for to_rows, to_query in zip(away, own_away):
+                    np.maximum(nearest, np.abs(to_rows - to_query), out=nearest)
+                most = (lengths + (query**2).sum() - (nearest * (1 - 1e-9)) ** 2) / 2 * (1 + 1e-9) + 1
+                # Beyond the range of doubles nothing is known.
+                most[~np.isfinite(most)] = np.inf
+                most[ids == query_id] = -np.inf
+                order = np.argsort(-most)
+                at, size, best = 0, FIRST_LOOK, []
+                while at < len(order) and most[order[at]] > -np.inf and (len(best) < k or float(most[order[at]]) >= -best[k - 1][0]):
+                    look = order[at : at + size]
+                    look = look[most[look] > -np.inf]
+                    best = sorted([*best, *((-score, other) for score, other in zip(products(vectors[look], query), ids[look].tolist()))])[:k]
+                    at, size = at + size, size * 2
+                out += [(query_id, other, -score if -(1 << 63) < score <= 1 << 63 else None, digits(-score)) for score, other in best]
+    return pd.DataFrame(out, columns=["query_id", "vec_id", "score", "digits"], dtype=object)
 
 
 def top_products(vectors: DataFrame, k: int = TOP, query_every: int = QUERY_EVERY, scale: int = SCALE) -> DataFrame:
@@ -94,16 +109,19 @@ def top_products(vectors: DataFrame, k: int = TOP, query_every: int = QUERY_EVER
     the smaller id; rows that repeat an id and vector count once. Vectors that are
     NULL or hold a NULL or non-finite component take no part, nor do rows without
     an id; vectors of different lengths don't meet. Fewer candidates than k give
-    fewer rows.
+    fewer rows. Scores beyond 64 bits rank as they should and are returned as NULL;
+    components that leave the range of doubles when scaled count as not finite.
 
     Queries and candidates meet block by block: the rows sent are the table times
     the blocks of queries, and no task holds more than one block of either.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x * scale) < float("inf")))
+    # Doubles of this size are whole already, and may not fit the result of floor.
+    floored = lambda x: F.when(F.abs(x) < EXACT_DOUBLE, F.floor(x).cast("double")).otherwise(x)
     whole = saved(vectors.select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("embedding")
     ).where(F.col("vec_id").isNotNull() & finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x * scale).cast("double")).alias("vector"), F.size("embedding").alias("size")
+        "vec_id", F.transform("embedding", lambda x: floored(x * scale)).alias("vector"), F.size("embedding").alias("size")
     ).distinct(), "nearest")
     pivots, counts = {}, {r["size"]: r["n"] for r in whole.groupBy("size").agg(F.count("*").alias("n")).collect()}
     for size in counts:
@@ -122,9 +140,9 @@ def top_products(vectors: DataFrame, k: int = TOP, query_every: int = QUERY_EVER
     met = rows.withColumn("row_block", block(row_blocks)).withColumn("query_block", every(query_blocks))
     keys = ["size", "query_block", "row_block"]
     found = asked.groupBy(keys).cogroup(met.groupBy(keys)).applyInPandas(
-        lambda queries, candidates: best_of_block(queries, candidates, k), "query_id bigint, vec_id bigint, score bigint"
+        lambda queries, candidates: best_of_block(queries, candidates, k), "query_id bigint, vec_id bigint, score bigint, digits array<bigint>"
     )
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("digits"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
