@@ -55,9 +55,22 @@ NAMES = {
     "MPL-2.0": ("the Mozilla Public License 2.0",),
 }
 SHORT_NOTICES = ("Licensed under {}.", "Released under {}.", "This project is licensed under {} - see the LICENSE file for details.")
+# The header that the GNU licences ask for, by name and version.
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version. "
+    "You should have received a copy of the {} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+GNU_NAMES = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
+GNU_VERSIONS = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+STYLE_NOTICES = ("Use of this source code is governed by {} license that can be found in the LICENSE file.", "Governed by {} license.")
+STYLES = {"BSD-3-Clause": "a BSD-style", "MIT": "an MIT-style"}
+# Licences that files name by identifier, besides those that have a full text or another notice.
+OTHER_IDENTIFIERS = ("AGPL-3.0", "BSL-1.0", "EPL-2.0", "Unlicense", "Zlib")
+IDENTIFIER_NOTICE = "SPDX-License-Identifier: {}"
 # Words of a name that many licences share; a short notice counts only where all the other words of the name stand.
 SHARED_WORDS = {"the", "license", "version"}
-CUES = re.compile("licen[sc]|copyright|permission|redistribut|public domain")
+CUES = re.compile("licen[sc]|copyright|permission|redistribut|public domain|governed by|subject to the terms")
 TERM = "[a-z0-9]+"
 LEAST_COSINE = 0.6
 # The full text of each licence, and how alike a whole file must be to it. A word that stands so often in
@@ -92,7 +105,15 @@ def notices() -> list[tuple[str, str, set[str]]]:
         (licence, form.format(name), set(re.findall(TERM, name.lower())) - SHARED_WORDS)
         for licence, names in NAMES.items() for name in names for form in SHORT_NOTICES
     ]
-    return [(licence, text, set()) for licence, text in TEMPLATES.items()] + short
+    gnu = []
+    for licence in GNU_VERSIONS:
+        family, version = licence.split("-")
+        name, number = GNU_NAMES[family], version.removesuffix(".0")
+        gnu.append((licence, GNU_HEADER.format(name, number, name), set(re.findall(TERM, f"{name} {number}".lower())) - SHARED_WORDS))
+    style = [(licence, form.format(name), set(re.findall(TERM, name.lower()))) for licence, name in STYLES.items() for form in STYLE_NOTICES]
+    identifiers = sorted({*NAMES, *OTHER_IDENTIFIERS, *(path.stem for path in TEXTS.glob("*.txt"))})
+    identified = [(name, IDENTIFIER_NOTICE.format(name), set(re.findall(TERM, name.lower()))) for name in identifiers]
+    return [(licence, text, set()) for licence, text in TEMPLATES.items()] + short + gnu + style + identified
 
 
 def whole_licence(text: str, licences: dict[str, dict[str, float]], worth: dict[str, float], rarest: float) -> tuple[str | None, float | None]:
@@ -114,8 +135,7 @@ def _match_task(batches: Iterator[pa.RecordBatch], worth: dict[str, float], rare
         for passage in dict.fromkeys([*lines, "\n".join(lines)]):
             own = vector(passage, worth, rarest)
             for name, template, needed in templates:
-                cosine = sum(w * own.get(term, 0) for term, w in template.items())
-                if cosine >= least and needed <= own.keys():
+                if needed <= own.keys() and (cosine := sum(w * own.get(term, 0) for term, w in template.items())) >= least:
                     top = min(top, (-round(cosine, 12), name), key=lambda x: (x[0], x[1] or "~"))
         return (top[1], -top[0]) if top[1] else (None, None)
 

@@ -55,3 +55,44 @@ def test_whole_licence_files(spark):
     got = {r.path: r.licence for r in rows}
     assert {p: got[p] for p in got if not p.startswith("other")} == {f"{name}/{file}": name for name in texts for file in ("LICENSE", "src/code.py")}
     assert got["other/LICENSE"] == "CC-BY-NC-4.0"
+
+
+def test_file_headers(spark):
+    gnu = lambda name, version: (
+        "# This program is free software: you can redistribute it and/or modify\n"
+        f"# it under the terms of the {name} as published by\n"
+        f"# the Free Software Foundation, either version {version} of the License, or\n# (at your option) any later version.\n#\n"
+        "# This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+        f"# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the\n# {name} for more details.\n#\n"
+        f"# You should have received a copy of the {name}\n# along with this program. If not, see <https://www.gnu.org/licenses/>.\n"
+    )
+    headers = [
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */"),
+        ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"),
+        ("LGPL-2.1", "# SPDX-License-Identifier: LGPL-2.1-or-later"),
+        ("BSD-2-Clause", "# SPDX-License-Identifier: BSD-2-Clause"),
+        ("CC-BY-NC-4.0", "<!-- SPDX-License-Identifier: CC-BY-NC-4.0 -->"),
+        ("ISC", "; SPDX-License-Identifier: ISC"),
+        (None, "// SPDX-License-Identifier: LicenseRef-Example"),
+        ("BSD-3-Clause", "governed by a BSD-style license"),
+        ("BSD-3-Clause", "// Copyright 2020 The Example Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."),
+        ("MIT", "// Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
+        ("Apache-2.0", '''# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS.'''),
+        ("MPL-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"),
+        ("GPL-2.0", gnu("GNU General Public License", "2")),
+        ("GPL-3.0", gnu("GNU General Public License", "3")),
+        ("LGPL-3.0", gnu("GNU Lesser General Public License", "3")),
+        ("AGPL-3.0", gnu("GNU Affero General Public License", "3")),
+    ]
+    files = [(k, f"{k}/x.c", f"{header}\n\nint main(void) {{ return 0; }}\n") for k, (_, header) in enumerate(headers)]
+    files += [(100 + k, f"prose/{k}", f"The weather of day {k} was fine and the license of a driver is a card.") for k in range(200)]
+    rows = find_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).orderBy("doc_id").collect()
+    assert [r.licence for r in rows] == [name for name, _ in headers] + [None] * 200
