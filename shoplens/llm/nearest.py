@@ -56,13 +56,12 @@ def _distance_task(batches: Iterator[pd.DataFrame], pivots: dict[int, np.ndarray
             yield own.assign(away=list(away))
 
 
-def products(vectors: np.ndarray, query: np.ndarray) -> list[int]:
-    """Exact inner products of whole-number vectors of any size."""
-    small = np.abs(vectors).max(1, initial=0) * np.abs(query).max(initial=0) * len(query) < EXACT_DOUBLE
-    if small.all():
-        return (vectors @ query).astype(np.int64).tolist()
+def products(vectors: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Exact inner products of whole-number vectors, none of whose entries is beyond ``largest``."""
+    if largest * np.abs(query).max(initial=0) * len(query) < EXACT_DOUBLE:
+        return (vectors @ query).astype(np.int64)
     whole = [int(x) for x in query]
-    return [sum(int(a) * b for a, b in zip(v, whole)) for v in vectors]
+    return np.array([sum(int(a) * b for a, b in zip(v, whole)) for v in vectors], object)
 
 
 def digits(score: int) -> list[int]:
@@ -80,7 +79,7 @@ def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
     if len(queries) and len(rows):
         vectors, away, ids = np.stack(rows["vector"].to_numpy()), np.stack(rows["away"].to_numpy()).T.copy(), rows["vec_id"].to_numpy()
         with np.errstate(over="ignore", invalid="ignore"):
-            lengths = (vectors**2).sum(1)
+            lengths, largest = (vectors**2).sum(1), np.abs(vectors).max(1, initial=0)
             for query_id, query, own_away in zip(queries["vec_id"], queries["vector"], queries["away"]):
                 nearest = np.zeros(len(rows))
                 for to_rows, to_query in zip(away, own_away):
@@ -94,7 +93,9 @@ def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
                 while at < len(order) and most[order[at]] > -np.inf and (len(best) < k or float(most[order[at]]) >= -best[k - 1][0]):
                     look = order[at : at + size]
                     look = look[most[look] > -np.inf]
-                    best = sorted([*best, *((-score, other) for score, other in zip(products(vectors[look], query), ids[look].tolist()))])[:k]
+                    scores = products(vectors[look], query, largest[look].max(initial=0))
+                    high = scores >= np.sort(scores)[-k:][0]
+                    best = sorted([*best, *zip((-score for score in scores[high].tolist()), ids[look[high]].tolist())])[:k]
                     at, size = at + size, size * 2
                 out += [(query_id, other, -score if -(1 << 63) < score <= 1 << 63 else None, digits(-score)) for score, other in best]
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score", "digits"], dtype=object)

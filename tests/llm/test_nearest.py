@@ -61,7 +61,7 @@ def test_pivots_rule_candidates_out(monkeypatch):
     away = np.sqrt(((vectors[:, None] - pivots[None]) ** 2).sum(2))
     rows = pd.DataFrame({"vec_id": range(4000), "vector": list(vectors), "away": list(away)})
     scored, plain = [], nearest.products
-    monkeypatch.setattr(nearest, "products", lambda some, query: scored.append(len(some)) or plain(some, query))
+    monkeypatch.setattr(nearest, "products", lambda some, *more: scored.append(len(some)) or plain(some, *more))
     found = nearest.best_of_block(rows[::50], rows, 5)
     assert sum(scored) < 0.5 * 80 * 4000
     scores = vectors[::50] @ vectors.T
