@@ -57,7 +57,9 @@ def spread_join(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame
     """Join ``facts``, one row per key, to salted rows of which one key may hold a large part.
 
     Rows of a key are dealt over tasks by their salt; a fact is copied only to the
-    salts that its key's rows have, as :func:`salts_present` listed them.
+    salts that its key's rows have, as :func:`salts_present` listed them. Either side
+    may have many more rows than the file it was made from, which Spark goes by when
+    it picks a side to copy to all tasks. So both are always shuffled.
     """
     own = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.getbit("salts", s) == 1)
-    return rows.join(facts.withColumn("salt", F.explode(own)).drop("salts"), [*keys, "salt"]).drop("salt")
+    return rows.join(facts.withColumn("salt", F.explode(own)).drop("salts").hint("merge"), [*keys, "salt"]).drop("salt")

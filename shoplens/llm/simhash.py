@@ -107,7 +107,8 @@ def fingerprint_groups(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     own, every = F.pmod(F.xxhash64("print"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
     strays = mixed.where("part != main").select(*keys, "print", "part", own.alias("of_strays"), every.alias("of_members"))
     members = mixed.select(*keys, F.col("print").alias("other"), F.col("part").alias("other_part"), own.alias("of_members"), every.alias("of_strays"))
-    links = strays.join(members, [*keys, "of_strays", "of_members"]).where(
+    # Members are repeated for every block of strays: far too many rows to copy to all tasks, however small the file.
+    links = strays.join(members.hint("merge"), [*keys, "of_strays", "of_members"]).where(
         (F.col("part") != F.col("other_part")) & near(F.col("print"), F.col("other"), radius)
     ).select("part", "other_part").distinct()
     return _regrouped(parts, links)

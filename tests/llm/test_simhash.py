@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from shoplens.llm.corpus import salted, salts_present, spread_join
 from shoplens.llm.simhash import covering_masks, fingerprint_groups, simhash_groups
 
 
@@ -78,3 +79,11 @@ def test_odd_rows(spark):
     assert [r[:2] for r in got] == [(-1, 5), (-1, 7), (2, 2), (3, 3), (5, 5), (5, 5), (7, 7), (8, 2), (9, 7)]
     assert [r[2] for r in got if r[1] == 7] == ["0" * 16] * 3
     assert simhash_groups(docs.limit(0)).collect() == []
+
+
+def test_repeated_rows_are_not_copied_to_all_tasks(spark):
+    rows = salted(spark.range(200).select("id", (F.col("id") % 3).alias("key")), "id")
+    facts = rows.groupBy("key").agg(F.count("*").alias("n"), salts_present())
+    joined = spread_join(rows, facts, ["key"])
+    assert sorted((r.id, r.n) for r in joined.collect()) == [(i, 67 if i % 3 < 2 else 66) for i in range(200)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
