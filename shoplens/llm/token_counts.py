@@ -106,8 +106,7 @@ def replaced(text: str, start: int, end: int, edits: list[tuple[int, int, str]])
 
 
 def _counted(tokenizer_dir: str, texts: list[str]) -> list[int]:
-    encode = encoder(tokenizer_dir).encode
-    return [len(encode(text)) for text in texts]
+    return list(map(encoder(tokenizer_dir).count, texts))
 
 
 def _build_task(batches: Iterator[pa.RecordBatch], tokenizer_dir: str) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,14 @@ def test_written_cases(library):
     ])
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.text(st.sampled_from("ab's \n\t1.,é!\x1c\x85\xa0\u2028\0"), max_size=40))
+def test_single_and_repeated_spaces(library, text):
+    for some in (text, " ".join(text.split()), "\n".join(text.split())):
+        same(library, [some])
+        assert encoder(FOLDER).count(some) == len(library.encode(some, add_special_tokens=False).ids)
+
+
 def test_special_tokens():
     library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     for text in ("a<|endoftext|>b", "<|endoftext|>", "a<|endoftext|", "plain", " <|endoftext|><|endoftext|> "):
