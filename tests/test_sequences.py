@@ -1,8 +1,13 @@
 """Reported patterns are those that a search through every buyer's purchases finds."""
 
 import datetime as dt
+import json
 import math
+import os
 import random
+import subprocess
+import sys
+from collections import Counter
 
 from shoplens.operators import cleaning
 from shoplens.operators.sequences import purchase_sequences
@@ -69,3 +74,35 @@ def test_patterns_of_the_shop(spark, sf001):
     lines = cleaning.complete_lines(tables.order_lines(spark, sf001))
     rows = [tuple(r) for r in lines.select("user_id", "product_id", "timestamp").collect()]
     assert as_set(purchase_sequences(lines, 40)) == brute(rows, 40, 500)
+
+
+FEW_OF_MANY = """
+import datetime, random, sys
+from pyspark.sql import SparkSession
+from shoplens.operators.sequences import purchase_sequences
+
+scratch = sys.argv[1]
+spark = SparkSession.builder.master("local[2]").config(map={
+    "spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{scratch}",
+    "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false", "spark.sql.shuffle.partitions": "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1"}).getOrCreate()
+rng, start = random.Random(1), datetime.datetime(2024, 1, 1)
+rows = [(u, p, start + datetime.timedelta(days=d)) for u in range(3000) for d, p in enumerate(rng.sample(range(40), 3))]
+lines = spark.createDataFrame(rows, "user_id long, product_id long, timestamp timestamp_ntz")
+assert purchase_sequences(lines, 1, 10**9).where("size(items) = 3").count() > 500
+spark.stop()
+"""
+
+
+def test_buyers_meet_only_their_own_products(scratch):
+    """Three products of 40 per buyer: lists are not tried with the dozens that others bought next."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", FEW_OF_MANY, scratch], cwd=root, env=os.environ | {"PYTHONPATH": root}, check=True)
+    log, = os.listdir(scratch)
+    with open(os.path.join(scratch, log)) as f:
+        events = [json.loads(line) for line in f if '"SparkListenerTaskEnd"' in line]
+    moved = Counter()
+    for e in events:
+        moved[e["Stage ID"]] += e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+    # 9,000 lists of two in buyers' hands, each with some 37 products that may follow.
+    assert 1_000 < max(moved.values()) < 100_000
