@@ -7,15 +7,19 @@ operators use this closed form: lines are first reduced to one row per
 (user, product) with its count, and pairs come from a self-join of that
 reduced table on ``user_id``. Nothing enumerates list positions. A buyer of very
 many products has far more pairs than products, so the join cuts such a buyer's
-products into shares that different tasks pair with all the others.
+products into shares that different tasks pair with all the others. The number of
+tasks follows the number of pairs, which is known before the join.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.cleaning import COMPLETE_LINES_SQL
+from shoplens.plans.workspace import saved
 
 USER_PRODUCT_LISTS_SQL = f"""
 WITH lines AS ({COMPLETE_LINES_SQL})
@@ -86,6 +90,7 @@ SELECT * FROM ranked WHERE rank <= 5
 
 
 PRODUCTS_PER_SHARE = 2_000
+PAIRS_PER_TASK = 4_000_000
 
 
 def user_product_lists(lines: DataFrame) -> DataFrame:
@@ -104,12 +109,23 @@ def user_product_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _same_buyer_pairs(counts: DataFrame, share: int = PRODUCTS_PER_SHARE) -> DataFrame:
+def _pair_tasks(counts: DataFrame, pairs_per_task: int) -> int:
+    """How many tasks make the pairs of ``counts`` with about ``pairs_per_task`` each; all cores get one at least."""
+    own = counts.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = own.agg(F.sum(F.col("n") * (F.col("n") + 1) / 2)).first()[0] or 0
+    return max(counts.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / pairs_per_task))
+
+
+def _same_buyer_pairs(counts: DataFrame, share: int = PRODUCTS_PER_SHARE,
+                      pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """``(user_id, product_a, n_a, product_b, n_b)`` for products a <= b of one buyer.
 
     counts: ``(user_id, product_id, n)``. One task pairs at most about ``share``
-    products with a buyer's others; a buyer of more is spread over several.
+    products with a buyer's others; a buyer of more is spread over several. A task
+    makes about ``pairs_per_task`` pairs, so that summing them up takes little memory.
     """
+    counts = saved(counts, "pairs")
+    tasks = _pair_tasks(counts, pairs_per_task)
     shares = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / share).cast("int")
     sized = counts.withColumn("shares", shares)
     a = sized.select(
@@ -118,6 +134,7 @@ def _same_buyer_pairs(counts: DataFrame, share: int = PRODUCTS_PER_SHARE) -> Dat
     b = sized.select(
         "user_id", F.col("product_id").alias("product_b"), F.col("n").alias("n_b"),
         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    a, b = (side.repartition(tasks, "user_id", "share") for side in (a, b))
     return a.join(b, ["user_id", "share"]).where("product_a <= product_b").drop("share")
 
 
