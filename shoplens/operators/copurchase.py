@@ -14,7 +14,11 @@ tasks follows the number of pairs, which is known before the join.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +95,7 @@ SELECT * FROM ranked WHERE rank <= 5
 
 PRODUCTS_PER_SHARE = 2_000
 PAIRS_PER_TASK = 4_000_000
+ROWS_AT_ONCE = 200_000
 
 
 def user_product_lists(lines: DataFrame) -> DataFrame:
@@ -203,16 +208,47 @@ def product_associations(lines: DataFrame, min_users: int = 2) -> DataFrame:
     )
 
 
+def _best_partners(batches: Iterator[pa.RecordBatch], k: int, rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The k best rows of each product among ``batches`` of product, partner and count.
+
+    New rows are first held against the product's k-th best so far, which few of
+    them beat, and only those are sorted.
+    """
+    best = np.zeros((3, 0), np.int64)
+    held, size = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(np.stack([column.to_numpy() for column in batch.columns]))
+            size += len(batch)
+            if size < max(rows, 2 * best.shape[1]):
+                continue
+        new = np.concatenate([*held, best[:, :0]], 1)
+        held, size = [], 0
+        last = np.flatnonzero(best[0, k - 1:] == best[0, :max(best.shape[1] - k + 1, 0)]) + k - 1
+        if len(last):
+            product, partner, count = best[:, last]
+            at = np.minimum(np.searchsorted(product, new[0]), len(last) - 1)
+            new = new[:, (product[at] != new[0]) | (new[2] > count[at]) | ((new[2] == count[at]) & (new[1] < partner[at]))]
+        both = np.concatenate([best, new], 1)
+        both = both[:, np.lexsort((both[1], -both[2], both[0]))]
+        keep = np.ones(both.shape[1], bool)
+        keep[k:] = both[0, k:] != both[0, :-k]
+        best = both[:, keep]
+    yield pa.RecordBatch.from_arrays([pa.array(column) for column in best], ["product_id", "recommended_id", "pair_count"])
+
+
 def product_recommendations(matrix: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the k partners with the highest pair count (ties to the lower id).
 
-    The co-occurrence matrix is read in both directions without self-pairs. The
-    rank filter becomes a per-partition top-k before the shuffle.
+    The co-occurrence matrix is read in both directions without self-pairs. Most
+    products have far more than k partners, so all but the best are dropped where
+    a product's partners meet, and only those left are ranked.
     """
     both_ways = _both_ways(matrix.where(F.col("product_a") != F.col("product_b")), "product_id", "recommended_id", "pair_count")
+    best = both_ways.repartition("product_id").mapInArrow(lambda batches: _best_partners(batches, k), both_ways.schema)
     ranking = Window.partitionBy("product_id").orderBy(F.desc("pair_count"), "recommended_id")
     return (
-        both_ways.withColumn("rank", F.row_number().over(ranking))
+        best.withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= k)
         .select("product_id", "recommended_id", "pair_count", "rank")
     )

@@ -1,5 +1,7 @@
 """Pairs of products are made by as many tasks as they need."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shoplens.operators import copurchase
@@ -11,3 +13,30 @@ def test_tasks_follow_the_number_of_pairs(spark):
     assert sum(r["count"] for r in made) == 60 * 100 * 101 // 2
     # 303,000 pairs; a task gets whole buyers of 5,050 pairs.
     assert len(made) > 25 and max(r["count"] for r in made) <= 8 * 5050
+
+
+def test_only_the_best_partners_are_sorted():
+    """Rows in any order and any number of batches leave each product's best, ties to the lower partner."""
+    rng = np.random.default_rng(1)
+    pairs = rng.permutation(200 * 300)
+    rows = np.stack([pairs // 300, pairs % 300, rng.geometric(0.7, len(pairs))])
+    names = ["product_id", "recommended_id", "pair_count"]
+    batches = [pa.RecordBatch.from_arrays(list(map(pa.array, part)), names) for part in np.array_split(rows, 40, axis=1)]
+    want = [sorted((-c, partner) for p, partner, c in rows.T.tolist() if p == product)[:5] for product in range(3)]
+    for at_once in (1, 5000, 10**6):
+        best, = copurchase._best_partners(iter(batches), 5, at_once)
+        assert len(best) == 200 * 5
+        for product in range(3):
+            assert [(-r["pair_count"], r["recommended_id"]) for r in best.to_pylist() if r["product_id"] == product] == want[product]
+    assert [len(b) for b in copurchase._best_partners(iter([]), 5)] == [0]
+
+
+def test_weak_partners_do_not_reach_the_ranking(spark):
+    """One product has 2,000 partners over many tasks; the ranking gets the five best of each product."""
+    matrix = spark.range(1, 2001, numPartitions=40).select(
+        F.lit(0).cast("long").alias("product_a"), F.col("id").alias("product_b"), (F.col("id") % 7).alias("pair_count"))
+    ranked = copurchase.product_recommendations(matrix)
+    assert [tuple(r) for r in ranked.where("product_id = 0").orderBy("rank").collect()] == [
+        (0, 6 + 7 * at, 6, at + 1) for at in range(5)]
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("MapInArrow") < plan.index("RepartitionByExpression")
