@@ -96,6 +96,7 @@ SELECT * FROM ranked WHERE rank <= 5
 PRODUCTS_PER_SHARE = 2_000
 PAIRS_PER_TASK = 4_000_000
 ROWS_AT_ONCE = 200_000
+PARTNERS = 5
 
 
 def user_product_lists(lines: DataFrame) -> DataFrame:
@@ -115,9 +116,11 @@ def user_product_counts(lines: DataFrame) -> DataFrame:
 
 
 def _pair_tasks(counts: DataFrame, pairs_per_task: int) -> int:
-    """How many tasks make the pairs of ``counts`` with about ``pairs_per_task`` each; all cores get one at least."""
-    own = counts.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    pairs = own.agg(F.sum(F.col("n") * (F.col("n") + 1) / 2)).first()[0] or 0
+    """How many tasks make the pairs of ``counts`` with about ``pairs_per_task`` each; all cores get one at least.
+
+    Each of a buyer's ``own`` products stands for its share of the buyer's own * (own + 1) / 2 pairs.
+    """
+    pairs = counts.agg(F.sum((F.col("own").cast("double") + 1) / 2)).first()[0] or 0
     return max(counts.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / pairs_per_task))
 
 
@@ -125,52 +128,74 @@ def _same_buyer_pairs(counts: DataFrame, share: int = PRODUCTS_PER_SHARE,
                       pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """``(user_id, product_a, n_a, product_b, n_b)`` for products a <= b of one buyer.
 
-    counts: ``(user_id, product_id, n)``. One task pairs at most about ``share``
+    counts: ``(user_id, product_id, n)``; more columns follow likewise for a and b. One task pairs at most about ``share``
     products with a buyer's others; a buyer of more is spread over several. A task
     makes about ``pairs_per_task`` pairs, so that summing them up takes little memory.
     """
-    counts = saved(counts, "pairs")
-    tasks = _pair_tasks(counts, pairs_per_task)
-    shares = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / share).cast("int")
-    sized = counts.withColumn("shares", shares)
+    own = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    sized = saved(counts.where(F.col("user_id").isNotNull()).withColumn("own", own), "pairs")
+    tasks = _pair_tasks(sized, pairs_per_task)
+    sized = sized.withColumn("shares", F.ceil(F.col("own") / share).cast("int"))
+    a, b = ([F.col(c).alias(f"{c.removesuffix('_id')}_{side}") for c in counts.columns if c != "user_id"] for side in "ab")
     a = sized.select(
-        "user_id", F.col("product_id").alias("product_a"), F.col("n").alias("n_a"),
+        "user_id", *a,
         F.pmod(F.hash("product_id"), "shares").alias("share"))
     b = sized.select(
-        "user_id", F.col("product_id").alias("product_b"), F.col("n").alias("n_b"),
+        "user_id", *b,
         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     a, b = (side.repartition(tasks, "user_id", "share") for side in (a, b))
-    return a.join(b, ["user_id", "share"]).where("product_a <= product_b").drop("share")
+    # Files look small enough to broadcast long before their rows are.
+    return a.join(b.hint("merge"), ["user_id", "share"]).where("product_a <= product_b").drop("share")
 
 
-def user_product_pairs(lines: DataFrame, share: int = PRODUCTS_PER_SHARE) -> DataFrame:
+def user_product_pairs(lines: DataFrame, share: int = PRODUCTS_PER_SHARE, best: int = 0) -> DataFrame:
     """Pair counts per user with ``product_a <= product_b``, as the list-position counter gives.
 
     ``lines`` are complete purchase lines, so every line has a user.
+
+    best: if given, a column ``leads`` tells which products are among the ``best`` + 1
+    that the user bought most: 1 for product_a, 2 for product_b, 3 for both. Where no
+    other user bought the pair, only such a product can be one of the other's ``best``
+    partners, as those before it in the user's order all count for as much or more.
     """
     pair_count = F.when(
         F.col("product_a") == F.col("product_b"), F.expr("n_a * (n_a - 1) div 2")
     ).otherwise(F.col("n_a") * F.col("n_b")).cast("bigint")
+    counts = user_product_counts(lines)
+    if best:
+        place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("n"), "product_id"))
+        counts = counts.withColumn("lead", (place <= best + 1).cast("int"))
+    leads = [(F.col("lead_a") + 2 * F.col("lead_b")).alias("leads")] if best else []
     return (
-        _same_buyer_pairs(user_product_counts(lines), share)
+        _same_buyer_pairs(counts, share)
         .where((F.col("product_a") < F.col("product_b")) | (F.col("n_a") > 1))
-        .select("user_id", "product_a", "product_b", pair_count.alias("pair_count"))
+        .select("user_id", "product_a", "product_b", pair_count.alias("pair_count"), *leads)
     )
 
 
 def cooccurrence_matrix(pairs: DataFrame) -> DataFrame:
-    """Pair counts summed over users, with the number of users per pair."""
+    """Pair counts summed over users, with the number of users per pair.
+
+    ``leads`` of :func:`user_product_pairs` is kept; it is 3 for pairs of several users.
+    """
+    leads = [F.when(F.count(F.lit(1)) > 1, 3).otherwise(F.max("leads")).alias("leads")] if "leads" in pairs.columns else []
     return pairs.groupBy("product_a", "product_b").agg(
         F.sum("pair_count").cast("bigint").alias("pair_count"),
         F.count(F.lit(1)).alias("users"),
+        *leads,
     )
 
 
 def _both_ways(pairs: DataFrame, one: str, other: str, value: str) -> DataFrame:
-    """Each pair of product_a and product_b in both orders, from a single pass over the pairs."""
-    return pairs.select(value, F.inline(F.array(*[
-        F.struct(F.col(a).alias(one), F.col(b).alias(other)) for a, b in (("product_a", "product_b"), ("product_b", "product_a"))
-    ]))).select(one, other, value)
+    """Each pair of product_a and product_b in both orders, from a single pass over the pairs.
+
+    If there are ``leads``, only the orders that end in a product which leads.
+    """
+    leads = F.col("leads") if "leads" in pairs.columns else F.lit(3)
+    return pairs.where(leads > 0).select(value, F.inline(F.array(*[
+        F.struct(F.col(a).alias(one), F.col(b).alias(other), (leads.bitwiseAND(bit) > 0).alias("led"))
+        for a, b, bit in (("product_a", "product_b", 2), ("product_b", "product_a", 1))
+    ]))).where("led").select(one, other, value)
 
 
 def product_associations(lines: DataFrame, min_users: int = 2) -> DataFrame:
@@ -237,12 +262,14 @@ def _best_partners(batches: Iterator[pa.RecordBatch], k: int, rows: int = ROWS_A
     yield pa.RecordBatch.from_arrays([pa.array(column) for column in best], ["product_id", "recommended_id", "pair_count"])
 
 
-def product_recommendations(matrix: DataFrame, k: int = 5) -> DataFrame:
+def product_recommendations(matrix: DataFrame, k: int = PARTNERS) -> DataFrame:
     """For each product, the k partners with the highest pair count (ties to the lower id).
 
     The co-occurrence matrix is read in both directions without self-pairs. Most
     products have far more than k partners, so all but the best are dropped where
-    a product's partners meet, and only those left are ranked.
+    a product's partners meet, and only those left are ranked. Where the matrix has
+    ``leads`` for at least k products, partners that cannot be among the best are not
+    even sent there.
     """
     both_ways = _both_ways(matrix.where(F.col("product_a") != F.col("product_b")), "product_id", "recommended_id", "pair_count")
     best = both_ways.repartition("product_id").mapInArrow(lambda batches: _best_partners(batches, k), both_ways.schema)
@@ -279,22 +306,41 @@ def user_recommendations(lines: DataFrame, recommendations: DataFrame, k: int =
     )
 
 
-def popular_suggestions(lines: DataFrame, k: int = 5) -> DataFrame:
+def _sales_ranking(lines: DataFrame) -> DataFrame:
+    """``(product_id, place)``: products numbered 1, 2 ... by falling sales, ties to the lower id.
+
+    Every task numbers its range of the sorted products, and the sizes of the ranges before are added.
+    """
+    sold = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "product_id")
+    # Such an id holds the number of the range in its upper 31 bits and that of the row, from 0, in the others.
+    ranked = saved(sold.select("product_id", F.monotonically_increasing_id().alias("id")), "ranking").select(
+        "product_id", F.shiftright("id", 33).alias("range"), (F.col("id") % (1 << 33)).alias("row"))
+    sizes = ranked.groupBy("range").agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("before"))
+    return ranked.join(F.broadcast(before), "range").select("product_id", (F.col("before") + F.col("row") + 1).alias("place"))
+
+
+def popular_suggestions(lines: DataFrame, k: int = 5, buyers: DataFrame | None = None) -> DataFrame:
     """``(user_id, rank, product_id)``: the k best-selling products that each buyer has not bought.
 
     With a buyer's own products numbered 1, 2 ... by their place in the sales
     ranking, place minus number tells how many others stand before each, and so
-    which places are left. Nobody is compared with the whole ranking, whose
-    window runs over one row per product of the catalog.
+    which places are left. They end k places after the number of products of the
+    buyer with most, so nobody is compared with the rest of the ranking.
+
+    buyers: ``user_id`` of those who get suggestions; all buyers if not given.
     """
-    places = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).select(
-        "product_id", F.row_number().over(Window.orderBy(F.desc("n"), "product_id")).alias("place"))
-    own = lines.select("user_id", "product_id").distinct().join(places, "product_id")
-    number = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    before = own.withColumn("others", F.col("place") - number).groupBy("user_id").agg(
+    own = lines.select("user_id", "product_id").distinct()
+    if buyers is not None:
+        own = own.join(buyers, "user_id", "left_semi")
+    own = saved(own, "own_products")
+    most = own.groupBy("user_id").count().select(F.max("count") + k).scalar()
+    places = _sales_ranking(lines).where(F.col("place") <= most)
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy(F.asc_nulls_last("place")))
+    before = own.join(places, "product_id", "left").withColumn("others", F.col("place") - number).groupBy("user_id").agg(
         *[F.count_if(F.col("others") < rank).alias(f"own_{rank}") for rank in range(1, k + 1)])
     free = before.select("user_id", F.inline(F.array(*[
-        F.struct(F.lit(rank).alias("rank"), (F.col(f"own_{rank}") + rank).cast("int").alias("place"))
+        F.struct(F.lit(rank).alias("rank"), (F.col(f"own_{rank}") + rank).alias("place"))
         for rank in range(1, k + 1)])))
     return free.join(places, "place").select("user_id", "rank", "product_id")
 
@@ -305,20 +351,25 @@ def recommendation_backtest(lines: DataFrame, start: str = "2024-12-01", end: st
 
     ``copurchase`` suggests by :func:`user_recommendations`, ``popular`` by
     :func:`popular_suggestions`, both from earlier lines alone. A hit is a user
-    with a new product among the first 1, 2 ... k suggestions.
+    with a new product among the first 1, 2 ... k suggestions. Everybody's earlier
+    lines count for what goes together and sells best, but only users with a new
+    product get suggestions.
     """
     times = F.col("timestamp")
     train = lines.where(times < F.lit(start).cast("timestamp_ntz"))
     test = lines.where((times >= F.lit(start).cast("timestamp_ntz")) & (times < F.lit(end).cast("timestamp_ntz")))
-    new = (
-        test.select("user_id", "product_id").distinct()
-        .join(train.select("user_id").distinct(), "user_id", "left_semi")
-        .join(train.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "left_anti")
-    )
-    partners = product_recommendations(cooccurrence_matrix(user_product_pairs(train)))
+    bought = test.select("user_id", "product_id").distinct()
+    # Earlier lines of users without later ones are dropped before they are shuffled.
+    earlier = train.select("user_id", "product_id").join(bought.select("user_id").distinct(), "user_id", "left_semi").distinct()
+    new = saved(
+        bought.join(earlier.select("user_id").distinct(), "user_id", "left_semi")
+        .join(earlier, ["user_id", "product_id"], "left_anti"), "new_products")
+    buyers = new.select("user_id").distinct()
+    partners = product_recommendations(cooccurrence_matrix(user_product_pairs(train, best=PARTNERS)), PARTNERS)
     suggested = (
-        user_recommendations(train, partners, k).select(F.lit("copurchase").alias("method"), "user_id", "rank", "product_id")
-        .unionByName(popular_suggestions(train, k).withColumn("method", F.lit("popular")))
+        user_recommendations(train.join(buyers, "user_id", "left_semi"), partners, k)
+        .select(F.lit("copurchase").alias("method"), "user_id", "rank", "product_id")
+        .unionByName(popular_suggestions(train, k, buyers).withColumn("method", F.lit("popular")))
     )
     first_hits = suggested.join(new, ["user_id", "product_id"]).groupBy("method", "user_id").agg(
         F.min("rank").alias("rank"))

@@ -1,5 +1,7 @@
 """Pairs of products are made by as many tasks as they need."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -40,3 +42,52 @@ def test_weak_partners_do_not_reach_the_ranking(spark):
         (0, 6 + 7 * at, 6, at + 1) for at in range(5)]
     plan = ranked._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Window") < plan.index("MapInArrow") < plan.index("RepartitionByExpression")
+
+
+def _lines(spark, seed, buyers, products, rows):
+    """Made-up purchases; low product ids sell best, and many buyers buy a product more than once."""
+    rng = np.random.default_rng(seed)
+    bought = np.minimum(rng.geometric(4 / products, rows), products)
+    return spark.createDataFrame(list(zip(rng.integers(0, buyers, rows).tolist(), bought.tolist())), "user_id long, product_id long")
+
+
+def test_pairs_behind_a_buyers_first_products_are_not_sent_to_the_ranking(spark):
+    """The best partners stay the same, but far fewer pairs meet to be ranked."""
+    for seed, buyers, products, rows in ((1, 30, 400, 900), (2, 200, 60, 900), (3, 3, 50, 300)):
+        lines = _lines(spark, seed, buyers, products, rows)
+        every = copurchase.cooccurrence_matrix(copurchase.user_product_pairs(lines))
+        led = copurchase.cooccurrence_matrix(copurchase.user_product_pairs(lines, best=5))
+        want = sorted(map(tuple, copurchase.product_recommendations(every).collect()))
+        assert sorted(map(tuple, copurchase.product_recommendations(led).collect())) == want
+        sent = [copurchase._both_ways(m.where("product_a <> product_b"), "one", "other", "pair_count").count() for m in (every, led)]
+        assert sent[1] < sent[0]
+        if seed == 1:
+            assert sent[1] < 0.6 * sent[0]
+
+
+def test_best_sellers_are_numbered_by_many_tasks(spark):
+    lines = _lines(spark, 4, 50, 3000, 4000).repartition(8)
+    sold = Counter(r["product_id"] for r in lines.collect())
+    order = sorted(sold, key=lambda product: (-sold[product], product))
+    ranking = copurchase._sales_ranking(lines)
+    assert [tuple(r) for r in ranking.orderBy("place").collect()] == [(product, at + 1) for at, product in enumerate(order)]
+    # The only window left runs over one row per task.
+    plan = ranking._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window") == 1 and plan.index("Window") < plan.index("Aggregate [range")
+
+
+def test_best_sellers_go_to_the_buyers_asked_for(spark):
+    """Buyer 100 has all of the ten best sellers, buyer 101 only a product that sold once."""
+    lines = _lines(spark, 5, 50, 300, 2000)
+    sold = Counter(r["product_id"] for r in lines.collect())
+    top = sorted(sold, key=lambda product: (-sold[product], product))[:10]
+    lines = lines.unionByName(spark.createDataFrame([(100, p) for p in top] + [(101, 9999)], lines.schema)).localCheckpoint()
+    sold, own = Counter(r["product_id"] for r in lines.collect()), {}
+    for r in lines.collect():
+        own.setdefault(r["user_id"], set()).add(r["product_id"])
+    order = sorted(sold, key=lambda product: (-sold[product], product))
+    buyers = [3, 7, 100, 101]
+    got = copurchase.popular_suggestions(lines, 5, spark.createDataFrame([(b,) for b in buyers], "user_id long"))
+    want = [(b, at + 1, p) for b in buyers for at, p in enumerate([p for p in order if p not in own[b]][:5])]
+    assert sorted(map(tuple, got.collect())) == want
+    assert len({r["user_id"] for r in copurchase.popular_suggestions(lines).collect()}) == len(own)
